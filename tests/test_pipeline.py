@@ -1,0 +1,92 @@
+"""The whole job, exports, backfill and retirement."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import sf_dir, spark_rows
+from tocweave.operators import edges as E
+from tocweave.plans import pipeline as P
+from tocweave.session import new_run_dir, run_processed_at
+from tocweave.sources import documents as D
+from tocweave.sources import inputs
+
+
+@pytest.mark.parametrize("streaming", [True, False])
+def test_run_etl_tables_equal_batch_over_loaded_entries(spark, streaming):
+    d = sf_dir("odd")
+    root = new_run_dir(spark, "etl-test")
+    at = run_processed_at(spark)
+    args = (inputs.manifest(spark, d), inputs.documents(spark, d), inputs.structures(spark, d))
+    report = P.run_etl(spark, *args, root, at, streaming=streaming)
+    statuses = Counter(r["status"] for r in report.collect())
+    assert statuses["loaded"] > 0
+    # Expected tables from the loaded entries' ingested structures, with the manifest insurer.
+    loaded = report.where("status = 'loaded'").select("insurer", "toc_url")
+    ingested = D.toc_ingest(inputs.documents(spark, d))
+    s = loaded.join(ingested, "toc_url").select(
+        "insurer", "toc_url", "structure_no", F.lit(None).cast("timestamp").alias("staged_at"),
+        "allowed_amount_file", "in_network_files", "reporting_plans",
+    )
+    index = E.file_index(s, at)
+    plans = E.plan_table(E.plan_file_edges(s))
+    result = E.files_for_state_and_plan(index, plans, "NY", "PPO")
+    got = P.read_tables(spark, root)
+    keep = ["insurer", "reporting_month", "url", "network_file_name", "state1", "state2"]
+    assert Counter(spark_rows(got["index"].select(*keep))) == Counter(spark_rows(index.select(*keep)))
+    assert Counter(spark_rows(got["plan"])) == Counter(spark_rows(plans))
+    assert Counter(spark_rows(got["result"])) == Counter(spark_rows(result))
+    # A rerun on the same folder adds nothing.
+    before = {k: v.count() for k, v in got.items()}
+    P.run_etl(spark, *args, root, at, streaming=streaming)
+    again = P.read_tables(spark, root)
+    assert {k: v.count() for k, v in again.items()} == before
+
+
+def test_report_statuses(spark):
+    d = sf_dir("sf0.01")
+    rep = {(r["insurer"], r["toc_url"]): r for r in P.toc_etl(spark, d).collect()}
+    man = inputs.manifest(spark, d).select("insurer", "toc_url").distinct().count()
+    assert len(rep) == man
+    for r in rep.values():
+        if r["reporting_month"] is None:
+            assert r["status"] == "no_date"
+        if r["status"] != "loaded":
+            assert r["structures"] == 0
+
+
+def test_filtered_exports(spark):
+    d = sf_dir("odd")
+    out = P.filtered_exports(spark, d)
+    s = inputs.structures(spark, d)
+    at = run_processed_at(spark)
+    idx = E.filter_state(E.file_index(s, at), "NY")
+    pl = E.filter_plan_name(E.plan_table(E.plan_file_edges(s)), "PPO")
+    assert out.where("kind = 'index'").count() == idx.count()
+    assert out.where("kind = 'plan'").count() == pl.count()
+
+
+def test_backfill_replaces_only_chosen_scopes(spark):
+    d = sf_dir("odd")
+    s = inputs.structures(spark, d)
+    at = run_processed_at(spark)
+    root = new_run_dir(spark, "backfill-test")
+    all_scopes = E.with_scope(s).select("insurer", "reporting_month").distinct()
+    P.backfill_scopes(spark, s, all_scopes, root, at)
+    before = Counter(spark_rows(P.table_counts(spark, root)))
+    chosen = all_scopes.where("insurer = 'ardenvale'")
+    P.backfill_scopes(spark, s, chosen, root, at)
+    P.backfill_scopes(spark, s, chosen, root, at)
+    assert Counter(spark_rows(P.table_counts(spark, root))) == before
+    counts = P.scope_backfill(spark, d)
+    assert counts.where("insurer <> 'ardenvale'").count() == 0
+    assert counts.count() > 0
+
+
+def test_retire_scope_removes_staging_of_complete_scopes(spark):
+    out = P.retire_scope(spark, sf_dir("odd"))
+    rows = out.collect()
+    assert rows and all(r["complete"] and r["retired"] for r in rows)

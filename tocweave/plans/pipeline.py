@@ -1,0 +1,376 @@
+"""The whole job and its maintenance tasks: load manifest documents, export, backfill and retire scopes.
+
+`run_etl` takes a manifest of (insurer, toc_url) entries and the fetch log,
+ingests every usable document once, stages its structures as small JSON
+files per insurer-month, and maintains the plan, index and state-and-plan
+result tables from the staging area with Structured Streaming (one query and
+checkpoint per table), or in batch. Running it again on the same folder
+resumes: documents already staged are skipped and the streams continue from
+their checkpoints, so nothing is lost or written twice.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tocweave.functions import names
+from tocweave.operators import edges as E
+from tocweave.operators.scopes import join_on
+from tocweave.plans.core import PLAN_SCHEMA, RESULT_SCHEMA
+from tocweave.schema import INDEX, SCOPE, STAGED_FIELDS
+from tocweave.session import new_run_dir, run_processed_at
+from tocweave.sources import documents as D
+from tocweave.sources import inputs
+from tocweave.sources import staging as S
+from tocweave.sources.tables import read_table, write_table
+from tocweave.streaming import jobs as J
+
+REPORT = StructType(
+    [
+        StructField("insurer", StringType(), True),
+        StructField("toc_url", StringType(), True),
+        StructField("index_file_name", StringType(), True),
+        StructField("reporting_month", StringType(), True),
+        StructField("status", StringType(), True),
+        StructField("structures", LongType(), True),
+    ]
+)
+
+
+def manifest_entries(manifest: DataFrame) -> DataFrame:
+    """Distinct (insurer, toc_url) entries with their document name and month."""
+    return (
+        manifest.select("insurer", "toc_url")
+        .distinct()
+        .withColumn("index_file_name", names.index_file_name("toc_url"))
+        .withColumn("reporting_month", names.reporting_month("index_file_name"))
+    )
+
+
+def run_etl(
+    spark: SparkSession,
+    manifest: DataFrame,
+    documents: DataFrame,
+    already_staged: DataFrame,
+    root: str,
+    processed_at: datetime,
+    state: str = "NY",
+    plan_text: str = "PPO",
+    records_per_file: int = 10,
+    streaming: bool = True,
+) -> DataFrame:
+    """Loads manifest documents into plan, index and result tables under root; returns the entry report.
+
+    status, first that applies: 'no_date' (the document name holds no date),
+    'already_staged' (already_staged holds that insurer and URL), 'missing'
+    (no successful fetch), 'unreadable' (the latest successful body is cut
+    short or invalid), else 'loaded' with its structure count.
+    """
+    entries = manifest_entries(manifest)
+    chosen = D.latest_successful_fetch(documents)
+    checked_path = f"{root}/work/checked"
+    D.decode_check(chosen).select("toc_url", "complete").write.mode("overwrite").parquet(
+        checked_path
+    )
+    checked = spark.read.parquet(checked_path)
+    ingested_path = f"{root}/work/ingested"
+    D.structures_of(chosen.join(checked.where("complete"), "toc_url", "left_semi")).write.mode(
+        "overwrite"
+    ).parquet(ingested_path)
+    ingested = spark.read.parquet(ingested_path)
+    counts = ingested.groupBy("toc_url").agg(F.count(F.lit(1)).alias("n"))
+
+    staged_pairs = already_staged.select("insurer", "toc_url").distinct().withColumn(
+        "_staged", F.lit(True)
+    )
+    e = (
+        join_on(entries, staged_pairs, ["insurer", "toc_url"], "left", null_safe=())
+        .join(checked, "toc_url", "left")
+        .join(counts, "toc_url", "left")
+    )
+    status = (
+        F.when(F.col("reporting_month").isNull(), "no_date")
+        .when(F.col("_staged"), "already_staged")
+        .when(F.col("complete").isNull(), "missing")
+        .when(~F.col("complete"), "unreadable")
+        .otherwise("loaded")
+    )
+    report = e.select(
+        "insurer",
+        "toc_url",
+        "index_file_name",
+        "reporting_month",
+        status.alias("status"),
+        F.when(status == "loaded", F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias(
+            "structures"
+        ),
+    )
+    report_path = f"{root}/report"
+    report.write.mode("overwrite").parquet(report_path)
+    report = spark.read.schema(REPORT).parquet(report_path)
+
+    loaded = report.where(F.col("status") == "loaded").select("insurer", "toc_url")
+    structures = loaded.join(ingested, "toc_url").select(
+        "insurer",
+        "toc_url",
+        "structure_no",
+        E.processed_at_literal(processed_at).alias("staged_at"),
+        "allowed_amount_file",
+        "in_network_files",
+        "reporting_plans",
+    ).select(*STAGED_FIELDS)
+    staging = f"{root}/staging"
+    S.stage(spark, structures, staging, records_per_file)
+
+    tables = f"{root}/tables"
+    if streaming:
+        stream = J.structure_stream(spark, staging, fmt="json")
+        queries = J.incremental_load(stream, tables, f"{root}/checkpoints", processed_at)
+        queries.append(
+            J.file_plan_join(
+                stream, f"{tables}/result", f"{root}/checkpoints/result", state, plan_text
+            )
+        )
+        for q in queries:
+            q.awaitTermination()
+            if q.exception():
+                raise q.exception()
+    else:
+        staged = S.read_staged(spark, staging).drop("_corrupt_record")
+        index = E.file_index(staged, processed_at)
+        plans = E.plan_table(E.plan_file_edges(staged))
+        write_table(index, f"{tables}/index", "network_file_name", "replace_scopes")
+        write_table(plans, f"{tables}/plan", "plan_name", "replace_scopes")
+        write_table(
+            E.files_for_state_and_plan(index, plans, state, plan_text),
+            f"{tables}/result",
+            "file_name",
+            "replace_scopes",
+        )
+    return report
+
+
+def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The index, plan and result tables that run_etl maintains under root."""
+    tables = f"{root}/tables"
+    return {
+        "index": read_table(spark, f"{tables}/index", INDEX),
+        "plan": read_table(spark, f"{tables}/plan", PLAN_SCHEMA),
+        "result": read_table(spark, f"{tables}/result", RESULT_SCHEMA),
+    }
+
+
+def toc_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every manifest document into per-insurer, per-month tables and reports each entry's outcome."""
+    root = new_run_dir(spark, "toc-etl")
+    return run_etl(
+        spark,
+        inputs.manifest(spark, tables_dir),
+        inputs.documents(spark, tables_dir),
+        inputs.structures(spark, tables_dir),
+        root,
+        run_processed_at(spark),
+    )
+
+
+FILTERED = StructType(
+    [
+        StructField(c, StringType(), True)
+        for c in ["kind", "insurer", "reporting_month", "name", "url", "plan_id", "plan_name"]
+    ]
+)
+
+
+def export_filtered(
+    spark: SparkSession,
+    structures: DataFrame,
+    root: str,
+    processed_at: datetime,
+    state: str = "NY",
+    plan_text: str = "PPO",
+) -> DataFrame:
+    """Writes the state-filtered index and the name-filtered plan table, and reads both back tagged."""
+    index = E.file_index(structures, processed_at)
+    plans = E.plan_table(E.plan_file_edges(structures))
+    write_table(E.filter_state(index, state), f"{root}/index_{state}", "network_file_name")
+    write_table(E.filter_plan_name(plans, plan_text), f"{root}/plan_{plan_text}", "plan_name")
+    i = read_table(spark, f"{root}/index_{state}", INDEX)
+    p = read_table(spark, f"{root}/plan_{plan_text}", PLAN_SCHEMA)
+    none = F.lit(None).cast("string")
+    return i.select(
+        F.lit("index").alias("kind"), *SCOPE, F.col("network_file_name").alias("name"),
+        "url", none.alias("plan_id"), none.alias("plan_name"),
+    ).unionByName(
+        p.select(
+            F.lit("plan").alias("kind"), *SCOPE, F.col("network_file_name").alias("name"),
+            none.alias("url"), "plan_id", "plan_name",
+        )
+    )
+
+
+def filtered_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the NY-filtered index and the PPO-filtered plans as tables of their own."""
+    return export_filtered(
+        spark, inputs.structures(spark, tables_dir), new_run_dir(spark, "exports"),
+        run_processed_at(spark),
+    )
+
+
+def backfill_scopes(
+    spark: SparkSession,
+    structures: DataFrame,
+    scopes: DataFrame,
+    root: str,
+    processed_at: datetime,
+    state: str = "NY",
+    plan_text: str = "PPO",
+) -> None:
+    """Recomputes the index, plan and result tables of the given scopes and replaces only their partitions."""
+    s = join_on(E.with_scope(structures), scopes.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    s = s.select(*STAGED_FIELDS)
+    index = E.file_index(s, processed_at)
+    plans = E.plan_table(E.plan_file_edges(s))
+    result = E.files_for_state_and_plan(index, plans, state, plan_text)
+    write_table(index, f"{root}/index", "network_file_name", "replace_scopes")
+    write_table(plans, f"{root}/plan", "plan_name", "replace_scopes")
+    write_table(result, f"{root}/result", "file_name", "replace_scopes")
+
+
+def table_counts(spark: SparkSession, root: str, scopes: DataFrame | None = None) -> DataFrame:
+    """Rows per kind and scope of the index, plan and result tables under root."""
+    parts = []
+    for kind, schema in [("index", INDEX), ("plan", PLAN_SCHEMA), ("result", RESULT_SCHEMA)]:
+        try:
+            t = read_table(spark, f"{root}/{kind}", schema)
+        except Exception as err:  # a kind with no rows yet has no folder
+            from tocweave.sources.tables import is_missing_path
+
+            if not is_missing_path(err):
+                raise
+            continue
+        parts.append(
+            t.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("rows")).withColumn("kind", F.lit(kind))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if scopes is not None:
+        out = join_on(out, scopes.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    return out.select("kind", *SCOPE, "rows")
+
+
+def scope_backfill(spark: SparkSession, tables_dir: str, insurer: str = "ardenvale") -> DataFrame:
+    """Rebuilds every scope of one insurer (twice, to show a rerun changes nothing) and counts its rows."""
+    structures = inputs.structures(spark, tables_dir)
+    scopes = (
+        E.with_scope(structures).where(F.col("insurer") == F.lit(insurer)).select(*SCOPE).distinct()
+    )
+    root = new_run_dir(spark, "backfill")
+    processed_at = run_processed_at(spark)
+    backfill_scopes(spark, structures, scopes, root, processed_at)
+    backfill_scopes(spark, structures, scopes, root, processed_at)
+    return table_counts(spark, root, scopes)
+
+
+class _Files:
+    """Listing and removal through the cluster's Hadoop file system, for any storage scheme."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self.jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.conf)
+
+    def children(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+    def remove(self, path: str) -> None:
+        p, fs = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
+
+def _partition_value(folder: str) -> str | None:
+    value = unquote(folder.split("=", 1)[1])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
+def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Retires the complete scopes of a load that this same run wrote under root.
+
+    A scope is complete when its index and plan tables hold exactly the rows
+    its staged structures give. Its staging folder is then removed, and once
+    no staged scope is left, the stream checkpoints go with it, so staging
+    and checkpoints are always retired together. Only folders of the run that
+    called this are touched.
+    """
+    staging = f"{root}/staging"
+    staged = S.read_staged(spark, staging).drop("_corrupt_record")
+    want_index = E.file_index(staged, datetime(1970, 1, 1)).groupBy(*SCOPE).agg(
+        F.count(F.lit(1)).alias("want_index")
+    )
+    want_plan = E.plan_file_edges(staged).groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("want_plan"))
+    have = read_tables(spark, root)
+    have_index = have["index"].groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("index_rows"))
+    have_plan = have["plan"].groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("plan_rows"))
+    s = E.with_scope(staged).select(*SCOPE).distinct()
+    for t in (want_index, want_plan, have_index, have_plan):
+        s = join_on(s, t, SCOPE, "left")
+    status = s.select(
+        *SCOPE,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ["want_index", "index_rows", "want_plan", "plan_rows"]],
+    ).withColumn(
+        "complete",
+        (F.col("want_index") == F.col("index_rows")) & (F.col("want_plan") == F.col("plan_rows")),
+    )
+    rows = status.collect()
+    complete = {(r["insurer"], r["reporting_month"]) for r in rows if r["complete"]}
+    files = _Files(spark)
+    left = 0
+    for ins_dir in files.children(staging):
+        for month_dir in files.children(f"{staging}/{ins_dir}"):
+            key = (_partition_value(ins_dir), _partition_value(month_dir))
+            if key in complete:
+                files.remove(f"{staging}/{ins_dir}/{month_dir}")
+            else:
+                left += 1
+    if left == 0:
+        files.remove(f"{root}/checkpoints")
+    return spark.createDataFrame(
+        [
+            (r["insurer"], r["reporting_month"], r["index_rows"], r["plan_rows"],
+             bool(r["complete"]), bool(r["complete"]))
+            for r in rows
+        ],
+        "insurer string, reporting_month string, index_rows long, plan_rows long, "
+        "complete boolean, retired boolean",
+    )
+
+
+def retire_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the manifest documents, then closes every insurer-month whose tables are complete.
+
+    Closing removes the scope's staging files and, with the last scope, the
+    stream checkpoints. Returns one row per loaded scope.
+    """
+    root = new_run_dir(spark, "retire")
+    run_etl(
+        spark,
+        inputs.manifest(spark, tables_dir),
+        inputs.documents(spark, tables_dir),
+        inputs.structures(spark, tables_dir),
+        root,
+        run_processed_at(spark),
+    )
+    return _retire_completed(spark, root)
