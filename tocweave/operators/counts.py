@@ -351,11 +351,19 @@ def cross_insurer_files(index: DataFrame) -> DataFrame:
 
 
 def _plan_urls(edges: DataFrame) -> DataFrame:
-    """Distinct (scope, plan_id, url) of edges with a plan id, with the url's state codes."""
+    """One row per (scope, plan_id, url) of edges with a plan id, with the url's state codes.
+
+    Also carries whether any of those edges is published as 'group' or
+    'individual', so later steps need no second pass over the edges.
+    """
+    mt = F.col("plan_market_type")
     return (
         edges.where(F.col("plan_id").isNotNull())
-        .select(*SCOPE, "plan_id", "url")
-        .distinct()
+        .groupBy(*SCOPE, "plan_id", "url")
+        .agg(
+            F.max((mt == "group").cast("int")).alias("g"),
+            F.max((mt == "individual").cast("int")).alias("i"),
+        )
         .withColumn("codes", name_state_codes_of_url("url"))
     )
 
@@ -367,34 +375,36 @@ def name_state_codes_of_url(url_col: str):
 
 
 def plan_state_coverage(edges: DataFrame) -> DataFrame:
-    """For each plan of a scope: the state codes its files cover, its files and those covering a code."""
+    """For each plan of a scope: the state codes its files cover, its files and those covering a code.
+
+    Rows are already one per (plan, url), so files are plain counts; the code
+    sets hold at most the 51 codes.
+    """
     pu = _plan_urls(edges)
     return pu.groupBy(*SCOPE, "plan_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("states"),
-        F.countDistinct("url").alias("files"),
-        F.countDistinct(F.when(F.size("codes") > 0, F.col("url"))).alias("state_files"),
+        F.count("url").alias("files"),
+        F.count(F.when(F.size("codes") > 0, F.col("url"))).alias("state_files"),
     )
 
 
 def state_plan_counts(edges: DataFrame) -> DataFrame:
     """Plans (all, group, individual) and covering files per scope and state code."""
-    with_id = edges.where(F.col("plan_id").isNotNull())
-    mt = F.col("plan_market_type")
-    plan_kinds = with_id.groupBy(*SCOPE, "plan_id").agg(
-        F.max((mt == "group").cast("int")).alias("g"),
-        F.max((mt == "individual").cast("int")).alias("i"),
-    )
     pu = _plan_urls(edges)
-    plan_codes = pu.select(*SCOPE, "plan_id", F.explode("codes").alias("state")).distinct()
-    plans = join_scope(plan_codes, plan_kinds, ["plan_id"]).groupBy(*SCOPE, "state").agg(
+    plan_codes = pu.select(
+        *SCOPE, "plan_id", "g", "i", F.explode("codes").alias("state")
+    ).groupBy(*SCOPE, "state", "plan_id").agg(F.max("g").alias("g"), F.max("i").alias("i"))
+    kinds = pu.groupBy(*SCOPE, "plan_id").agg(F.max("g").alias("g"), F.max("i").alias("i"))
+    plans = join_scope(plan_codes.drop("g", "i"), kinds, ["plan_id"]).groupBy(*SCOPE, "state").agg(
         F.count(F.lit(1)).alias("plans"),
-        F.sum(F.coalesce("g", F.lit(0))).cast("long").alias("group_plans"),
-        F.sum(F.coalesce("i", F.lit(0))).cast("long").alias("individual_plans"),
+        F.sum("g").cast("long").alias("group_plans"),
+        F.sum("i").cast("long").alias("individual_plans"),
     )
     files = (
         pu.select(*SCOPE, "url", F.explode("codes").alias("state"))
+        .distinct()
         .groupBy(*SCOPE, "state")
-        .agg(F.countDistinct("url").alias("files"))
+        .agg(F.count(F.lit(1)).alias("files"))
     )
     out = join_scope(plans, files, ["state"])
     return out.select(*SCOPE, "state", "plans", "group_plans", "individual_plans", "files")

@@ -45,9 +45,11 @@ def has_plans_and_files(structures: DataFrame) -> DataFrame:
     """Keeps structures whose plan and file lists are both non-NULL and non-empty.
 
     size() of a NULL list is NULL under ANSI and -1 otherwise; both fail `> 0`.
+    The sizes are taken over one field of each list (same length, NULL for a
+    NULL list), so the scan reads that field and not the whole structs.
     """
     return structures.where(
-        (F.size("reporting_plans") > 0) & (F.size("in_network_files") > 0)
+        (F.size("reporting_plans.plan_id") > 0) & (F.size("in_network_files.location") > 0)
     )
 
 
@@ -60,17 +62,22 @@ def plan_file_edges(structures: DataFrame) -> DataFrame:
     """
     s = has_plans_and_files(with_scope(structures))
     keep = ["insurer", "reporting_month", "index_file_name", "toc_url", "structure_no"]
+    # Only the file locations are used, so the scan skips file descriptions.
     return (
-        s.select(*keep, F.explode("reporting_plans").alias("p"), "in_network_files")
-        .select(*keep, "p", F.explode("in_network_files").alias("f"))
+        s.select(
+            *keep,
+            F.explode("reporting_plans").alias("p"),
+            F.col("in_network_files.location").alias("urls"),
+        )
+        .select(*keep, "p", F.explode("urls").alias("url"))
         .select(
             *keep,
             F.col("p.plan_id").alias("plan_id"),
             F.col("p.plan_id_type").alias("plan_id_type"),
             F.col("p.plan_market_type").alias("plan_market_type"),
             F.col("p.plan_name").alias("plan_name"),
-            F.col("f.location").alias("url"),
-            names.network_file_name(F.col("f.location")).alias("network_file_name"),
+            "url",
+            names.network_file_name("url").alias("network_file_name"),
         )
         .select(*EDGE_COLUMNS)
     )
@@ -91,8 +98,8 @@ def indexed_files(structures: DataFrame) -> DataFrame:
     return s.select(
         *SCOPE,
         "index_file_name",
-        F.explode("in_network_files").alias("f"),
-    ).select(*SCOPE, "index_file_name", F.col("f.location").alias("url"))
+        F.explode("in_network_files.location").alias("url"),
+    )
 
 
 def add_state_tokens(index: DataFrame) -> DataFrame:

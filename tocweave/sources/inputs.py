@@ -17,7 +17,18 @@ from tocweave.schema import FETCH_LOG, MANIFEST, STAGED_STRUCTURE
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """The declared columns in order, cast only where the stored type differs.
+
+    Leaving matching columns uncast keeps nested schema pruning able to read
+    single struct fields out of the Parquet files.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[
+            F.col(f.name) if stored.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def table_path(tables_dir: str, name: str) -> str:
