@@ -135,14 +135,14 @@ SELECT insurer, toc_url, any_value(index_file_name) AS index_file_name,
        count(*) FILTER (WHERE coalesce(len(reporting_plans), 0) = 0) AS no_plans,
        count(*) FILTER (WHERE coalesce(len(in_network_files), 0) = 0) AS no_files,
        sum(CASE WHEN reporting_plans IS NULL THEN 0
-                ELSE len(list_filter(reporting_plans, lambda x: x IS NULL)) END) AS null_plan_elements,
+                ELSE len(list_filter(reporting_plans, lambda x: x IS NULL)) END)::BIGINT AS null_plan_elements,
        sum(CASE WHEN in_network_files IS NULL THEN 0
-                ELSE len(list_filter(in_network_files, lambda x: x IS NULL)) END) AS null_file_elements,
+                ELSE len(list_filter(in_network_files, lambda x: x IS NULL)) END)::BIGINT AS null_file_elements,
        sum(CASE WHEN in_network_files IS NULL THEN 0
-                ELSE len(list_filter(in_network_files, lambda x: x IS NOT NULL AND x.location IS NULL)) END)
+                ELSE len(list_filter(in_network_files, lambda x: x IS NOT NULL AND x.location IS NULL)) END)::BIGINT
          AS null_locations,
        sum(CASE WHEN len(reporting_plans) > 0 AND len(in_network_files) > 0
-                THEN len(reporting_plans) * len(in_network_files) ELSE 0 END) AS edges,
+                THEN len(reporting_plans) * len(in_network_files) ELSE 0 END)::BIGINT AS edges,
        min(staged_at) AS first_staged_at, max(staged_at) AS last_staged_at
 FROM s GROUP BY insurer, toc_url
 """

@@ -32,7 +32,7 @@ edges AS (
 ),
 idx0 AS (
   SELECT insurer, reporting_month, min(index_file_name) AS index_file_name,
-         TIMESTAMP '2024-03-01 00:00:00' AS date_index_processed,
+         TIMESTAMPTZ '2024-03-01 00:00:00+00' AS date_index_processed,
          url, regexp_extract(url, '[^/]*$') AS network_file_name
   FROM edges GROUP BY insurer, reporting_month, url
 ),

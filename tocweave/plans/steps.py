@@ -229,7 +229,7 @@ REPORTING_MONTH_SQL = with_ctes(
     "SELECT DISTINCT insurer, toc_url, index_file_name, reporting_month FROM s"
 )
 PROCESSED_AT_SQL = with_ctes(
-    "SELECT DISTINCT insurer, reporting_month, TIMESTAMP '2024-03-01 00:00:00' AS date_index_processed FROM s"
+    "SELECT DISTINCT insurer, reporting_month, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS date_index_processed FROM s"
 )
 INDEX_PROVENANCE_SQL = with_ctes(
     "SELECT insurer, reporting_month, index_file_name, date_index_processed, url, network_file_name FROM idx"
