@@ -54,14 +54,20 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label) for every node of an undirected edge list (a, b), label = the component's smallest node."""
+    """(node, label) for every node of an undirected edge list (a, b), label = the component's smallest node.
+
+    Node values are any orderable type; the rounds run fastest on long ids.
+    """
     e = cut_lineage(_canonical(edges))
+    n = e.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
+        m = nxt.count()
+        # Both are distinct edge sets: equal sizes and no new edge mean no change.
+        same = m == n and nxt.join(e, ["a", "b"], "left_anti").isEmpty()
+        e, n = nxt, m
+        if same:
             break
-        e = nxt
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     d = _both_ways(e)
@@ -89,14 +95,33 @@ def plan_network_groups(edges: DataFrame) -> DataFrame:
     graph = pairs.where(F.col("url").isNotNull()).select(
         plan_node.alias("a"), url_node.alias("b")
     )
-    labels = component_labels(graph)
+    # Long ids for the rounds; fixed by the checkpoint, so every round sees the same ids.
+    ids = cut_lineage(
+        graph.select(F.col("a").alias("node"))
+        .unionByName(graph.select(F.col("b").alias("node")))
+        .distinct()
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    id_graph = (
+        graph.join(ids.withColumnRenamed("node", "a").withColumnRenamed("id", "ia"), "a")
+        .join(ids.withColumnRenamed("node", "b").withColumnRenamed("id", "ib"), "b")
+        .select(F.col("ia").alias("a"), F.col("ib").alias("b"))
+    )
+    labels = (
+        component_labels(id_graph)
+        .withColumnRenamed("node", "id")
+        .join(ids, "id")
+        .select("node", "label")
+    )
     plans = pairs.select(*SCOPE, "plan_id", plan_node.alias("node")).distinct()
     urls = pairs.where(F.col("url").isNotNull()).select(url_node.alias("node")).distinct()
+    # A plan without files is a group of its own, labelled by its node text.
     plan_labels = plans.join(labels, "node", "left").withColumn(
-        "label", F.coalesce("label", "node")
+        "label", F.coalesce(F.col("label").cast("string"), F.concat(F.lit("~"), F.col("node")))
     )
     url_counts = (
         urls.join(labels, "node")
+        .withColumn("label", F.col("label").cast("string"))
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("group_files"))
     )

@@ -88,8 +88,11 @@ def stage(
     out = new.select(*STAGED_FIELDS).withColumn("scope_insurer", F.col("insurer")).withColumn(
         "scope_month", names.reporting_month(names.index_file_name("toc_url"))
     )
+    # Rebalanced first: a document that holds a large share of the rows is
+    # spread over many writing tasks instead of one.
     (
-        out.write.mode("append")
+        out.hint("rebalance")
+        .write.mode("append")
         .partitionBy("scope_insurer", "scope_month")
         .option("maxRecordsPerFile", records_per_file)
         .option("ignoreNullFields", "false")
