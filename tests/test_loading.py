@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir, spark_rows
 from tocweave.operators import edges as E
-from tocweave.plans import pipeline as P
+from tocweave.plans import loading as P
 from tocweave.session import new_run_dir, run_processed_at
 from tocweave.sources import documents as D
 from tocweave.sources import inputs

@@ -1,4 +1,4 @@
-"""The whole job and its maintenance tasks: load manifest documents, export, backfill and retire scopes.
+"""Loading manifest documents end to end, and the maintenance jobs: export, backfill and retire scopes.
 
 `run_etl` takes a manifest of (insurer, toc_url) entries and the fetch log,
 ingests every usable document once, stages its structures as small JSON
