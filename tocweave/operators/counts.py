@@ -20,10 +20,8 @@ from tocweave.operators.edges import (
 )
 from tocweave.operators.scopes import (
     ascii_lower,
-    join_on,
     join_scope,
     list_size,
-    nonneg_size,
     top_per_group,
 )
 from tocweave.schema import PLAN_KEYWORDS, SCOPE, STATE_CODES
@@ -418,9 +416,7 @@ __all__ = [
     "file_plan_counts",
     "files_for_plan",
     "heavy_structures",
-    "join_on",
     "most_common",
-    "nonneg_size",
     "plan_file_counts",
     "plan_kind_file_counts",
     "plan_market_mix",

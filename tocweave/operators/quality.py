@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tocweave.functions import names
 from tocweave.operators.edges import with_scope
-from tocweave.operators.scopes import join_on, join_scope, nonneg_size
+from tocweave.operators.scopes import join_on, nonneg_size
 from tocweave.schema import SCOPE, STAGED_FIELDS, STATE_CODES
 
 EIN_FORM = r"^[0-9]{2}-?[0-9]{7}\z"
@@ -346,7 +346,6 @@ __all__ = [
     "document_profile",
     "duplicate_structure_deliveries",
     "file_name_collisions",
-    "join_scope",
     "late_staged_structures",
     "latest_fetch",
     "manifest_validation",
