@@ -60,15 +60,20 @@ def plan_file_edges(structures: DataFrame) -> DataFrame:
     give repeated edges. Both explodes are narrow, so a structure with a huge
     fan-out costs one task time but never a shuffle.
     """
-    s = has_plans_and_files(with_scope(structures))
-    keep = ["insurer", "reporting_month", "index_file_name", "toc_url", "structure_no"]
-    # Only the file locations are used, so the scan skips file descriptions.
-    return (
-        s.select(
-            *keep,
-            F.explode("reporting_plans").alias("p"),
+    # Nested fields are taken straight off the scan before any derived
+    # column, so the Parquet reader skips the file descriptions.
+    s = with_scope(
+        has_plans_and_files(structures).select(
+            "insurer",
+            "toc_url",
+            "structure_no",
+            "reporting_plans",
             F.col("in_network_files.location").alias("urls"),
         )
+    )
+    keep = ["insurer", "reporting_month", "index_file_name", "toc_url", "structure_no"]
+    return (
+        s.select(*keep, F.explode("reporting_plans").alias("p"), "urls")
         .select(*keep, "p", F.explode("urls").alias("url"))
         .select(
             *keep,
@@ -94,12 +99,12 @@ def indexed_files(structures: DataFrame) -> DataFrame:
     Equal, as a set per scope and url, to the distinct (scope, url) of the
     edges, without forming the p x f cross product.
     """
-    s = has_plans_and_files(with_scope(structures))
-    return s.select(
-        *SCOPE,
-        "index_file_name",
-        F.explode("in_network_files.location").alias("url"),
+    s = with_scope(
+        has_plans_and_files(structures).select(
+            "insurer", "toc_url", F.col("in_network_files.location").alias("urls")
+        )
     )
+    return s.select(*SCOPE, "index_file_name", F.explode("urls").alias("url"))
 
 
 def add_state_tokens(index: DataFrame) -> DataFrame:
