@@ -34,8 +34,11 @@ _FOLDED = np.array(
 )
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, offsets): text i has hashes[offsets[i]:offsets[i + 1]]."""
+def word_hashes(column: pa.Array, most_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, offsets): text i has hashes[offsets[i]:offsets[i + 1]].
+
+    With most_bytes only so many first bytes of each word count.
+    """
     data, offsets = text_bytes(column)
     folded = _FOLDED[data]
     inside = np.zeros(len(data) + 2, bool)
@@ -45,7 +48,10 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[edges] |= folded[edges] != 0
     last[edges - 1] |= folded[edges - 1] != 0
     starts = np.flatnonzero(first)
-    return hash_spans(folded, starts, np.flatnonzero(last) + 1 - starts), np.searchsorted(starts, offsets)
+    lengths = np.flatnonzero(last) + 1 - starts
+    if most_bytes:
+        lengths = np.minimum(lengths, most_bytes)
+    return hash_spans(folded, starts, lengths), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -10,8 +10,9 @@ for the window's second half at least.
    sorting and compares neighbours. The tokens are hashes of fixed byte spans:
    any fixed order that puts equal strings side by side serves.
 2. Where a suffix repeats with all of its surroundings, its windows are settled.
-   At the edges of repeated passages every window is sorted and compared in the
-   same way, by a 128-bit hash of its bytes.
+   The others, at the edges of repeated passages, are sorted and compared in the
+   same way again: first in pieces of a few neighbouring windows, then, where that
+   still leaves a doubt, one by one.
 3. Each text loses the bytes that repeated windows cover.
 
 Equal token sequences always fall into one bucket. Suffixes that only share their
@@ -24,10 +25,10 @@ sends few rows to its bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +37,24 @@ from tocweave.llm.storage import saved
 
 LENGTH = 200
 CHUNK = 1 << 20
-# A run of up to RUN - 1 consecutive window starts is one integer: first start * RUN + number.
-RUN = 1024
+PIECE = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _packed(start: np.ndarray, to_anchor: np.ndarray | int, count: np.ndarray | int) -> np.ndarray:
+    """A run of window starts as one integer: its first start, the anchor's distance from it, its length."""
+    return start << 14 | to_anchor << 7 | count
+
+
+def _unpacked(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return runs >> 14, runs >> 7 & 127, runs & 127
+
+
 def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
     """Order of token sequences; later tokens are only looked at where all earlier ones tie."""
     order = np.argsort(tokens[0], kind="stable")
-    new = np.ones(len(order), bool)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
     for depth in range(1, len(tokens)):
         before = tokens[depth - 1][order]
         new[1:] |= before[1:] != before[:-1]
@@ -105,7 +115,7 @@ def _suffixes(length: int):
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch.column("doc").to_numpy()
+            docs = batch.column("_doc").to_numpy()
             data, offsets = text_bytes(batch.column("text"))
             parts = [[], [], [], [], []]
             for doc, a, b in zip(docs, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -113,7 +123,7 @@ def _suffixes(length: int):
                     continue
                 anchors, starts, counts = anchored_runs(data[a:b], length)
                 left, right = np.maximum(anchors - length // 2, 0), np.minimum(anchors + length, b - a)
-                row = (anchors + a, left + a, right + a, starts * RUN + counts, np.full(len(anchors), doc))
+                row = (anchors + a, left + a, right + a, _packed(starts, anchors - starts, counts), np.full(len(anchors), doc))
                 for part, values in zip(parts, row, strict=True):
                     part.append(values)
             if not parts[0]:
@@ -124,7 +134,7 @@ def _suffixes(length: int):
             around = around.view(np.int64)
             settled = _settle_copies(gram, around, runs ^ (owners << 20))
             yield pa.RecordBatch.from_pydict(
-                {"first": gram, "second": around, "doc": owners, "run": runs, "settled": settled}
+                {"first": gram, "second": around, "_doc": owners, "run": runs, "settled": settled}
             )
 
     return suffixes
@@ -157,50 +167,63 @@ def _repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     compare[[0, -1]] = True  # the neighbour may lie in the next bucket
     keep = compare | settled
     yield pa.RecordBatch.from_pydict(
-        {"doc": docs[order][keep], "run": runs[order][keep], "settled": settled[keep], "compare": compare[keep]}
+        {"_doc": docs[order][keep], "run": runs[order][keep], "settled": settled[keep], "compare": compare[keep]}
     )
 
 
-def _edge_windows(length: int):
-    """128-bit hashes of the windows of (doc, text, runs) rows."""
+def _pieces(runs: np.ndarray, length: int):
+    """Each run cut at fixed distances from its anchor.
+
+    Returns the piece's run, the bytes that all windows of the uncut piece share
+    (start, length), all bytes of its windows, and its place in `runs`.
+    """
+    start, to_anchor, count = _unpacked(runs)
+    anchor, last = start + to_anchor, start + count - 1
+    first = (anchor - last) // PIECE
+    pieces = to_anchor // PIECE - first + 1
+    which = np.repeat(np.arange(len(runs)), pieces)
+    top = anchor[which] - PIECE * ranges(first, pieces)
+    begin, end = np.maximum(top - PIECE + 1, start[which]), np.minimum(top, last[which])
+    shared = top, np.full(len(top), length - PIECE + 1)
+    return _packed(begin, 0, end - begin + 1), shared, (begin, end - begin + length), which
+
+
+def _windows(runs: np.ndarray, length: int):
+    """Every window of each run, with its two halves as tokens."""
+    start, _, count = _unpacked(runs)
+    at, half = ranges(start, count), length // 2
+    halves = (at, np.full(len(at), half)), (at + half, np.full(len(at), length - half))
+    return _packed(at, 0, 1), *halves, np.repeat(np.arange(len(runs)), count)
+
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_128_digest
+def _finer(parts, length: int, text: str):
+    """Token sequences of the parts into which a text's unsettled runs are cut."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            lists = batch.column("runs")
+            data, offsets = text_bytes(batch.column(text))
+            lists = batch.column("_runs")
             runs = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            known = runs // RUN + runs % RUN + length - 1 <= np.diff(offsets)[row]  # rows of one id with other texts
-            runs, row = runs[known], row[known]
-            at = ranges(runs // RUN, runs % RUN)
-            row = np.repeat(row, runs % RUN)
-            buffer = data.tobytes()
-            hashes = b"".join([digest(buffer[a : a + length]) for a in (at + offsets[row]).tolist()])
-            first, second = np.frombuffer(hashes, np.int64).reshape(-1, 2).T.copy()
-            docs = batch.column("doc").to_numpy()[row]
-            settled = _settle_copies(first, second, at ^ (docs << 20))
+            start, _, count = _unpacked(runs)
+            inside = start + count - 1 + length <= np.diff(offsets)[row]  # not of another text with the same id
+            runs, row = runs[inside], row[inside]
+            runs, *spans, which = parts(runs, length)
+            row = row[which]
+            first, second = (hash_spans(data, at + offsets[row], size).view(np.int64) for at, size in spans)
+            docs = batch.column("_doc").to_numpy()[row]
+            settled = _settle_copies(first, second, runs ^ (docs << 20))
             yield pa.RecordBatch.from_pydict(
-                {"first": first, "second": second, "doc": docs, "run": at * RUN + 1, "settled": settled}
+                {"first": first, "second": second, "_doc": docs, "run": runs, "settled": settled}
             )
 
-    return windows
-
-
-def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = _columns(batches)
-    if not columns:
-        return
-    first, second, docs, runs, settled = columns
-    order = multikey_order([first, second])
-    keep = order[settled[order] | _next_to_equal(first[order], second[order])]
-    yield pa.RecordBatch.from_pydict({"doc": docs[keep], "run": runs[keep]})
+    return tokens
 
 
 def _covered(runs: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the maximal byte runs that windows from the given starts cover."""
-    runs = np.sort(runs)
-    starts, ends = runs // RUN, np.maximum.accumulate(runs // RUN + runs % RUN + length - 1)
+    starts, _, counts = _unpacked(np.sort(runs))
+    ends = np.maximum.accumulate(starts + counts - 1 + length)
     new = np.ones(len(runs), bool)
     new[1:] = starts[1:] > ends[:-1]
     last = np.append(np.flatnonzero(new)[1:] - 1, len(runs) - 1) if len(runs) else np.empty(0, np.int64)
@@ -219,29 +242,30 @@ def remove_repeated_text(
     that share an id but not their text share their removed places too. Columns
     that already are named removed or kept are replaced. `docs` is read twice.
     """
-    key = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))
-    texts = docs.select(key.alias("doc"), F.col(text).alias("text"))
-    tokens = "first long, second long, doc long, run long, settled boolean"
+    keyed = docs.withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)))
+    tokens = "first long, second long, _doc long, run long, settled boolean"
+
+    def compared(suffixes: DataFrame) -> DataFrame:
+        return suffixes.repartitionByRange("first", "second").mapInArrow(
+            _repeated_suffixes, "_doc long, run long, settled boolean, compare boolean"
+        )
+
+    def refined(runs: DataFrame, parts) -> DataFrame:
+        doubtful = runs.where("compare").groupBy("_doc").agg(F.collect_set("run").alias("_runs"))
+        # All columns of the texts, so that every step reads the one shuffle of them.
+        texts = keyed.join(doubtful.hint("shuffle_hash"), "_doc").select(*keyed.columns, "_runs")
+        return compared(texts.mapInArrow(_finer(parts, length, text), tokens))
+
     runs = saved(
-        texts.mapInArrow(_suffixes(length), tokens)
-        .repartitionByRange("first", "second")
-        .mapInArrow(_repeated_suffixes, "doc long, run long, settled boolean, compare boolean"),
+        compared(keyed.select("_doc", F.col(text).alias("text")).mapInArrow(_suffixes(length), tokens)),
         "repeated-text",
     )
-    edges = runs.where("compare").groupBy("doc").agg(F.collect_set("run").alias("runs"))
-    windows = (
-        texts.join(edges.hint("shuffle_hash"), "doc")
-        .select("doc", "text", "runs")
-        .mapInArrow(_edge_windows(length), tokens)
-        .repartitionByRange("first", "second")
-        .mapInArrow(_repeated_windows, "doc long, run long")
-    )
-    found = (
-        saved(windows, "repeated-text")
-        .unionByName(runs.where("settled").select("doc", "run"))
-        .groupBy("doc")
-        .agg(F.collect_set("run").alias("_runs"))
+    pieces = refined(runs, _pieces)
+    found = reduce(
+        DataFrame.unionByName,
+        [r.where("settled").select("_doc", "run") for r in (runs, pieces, refined(pieces, _windows))],
     )
+    found = found.groupBy("_doc").agg(F.collect_set("run").alias("_runs"))
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -261,14 +285,19 @@ def remove_repeated_text(
             )
 
     return (
-        docs.withColumn("_doc", key)
-        .join(found.withColumnRenamed("doc", "_doc").hint("shuffle_hash"), "_doc", "left")
+        keyed.join(found.hint("shuffle_hash"), "_doc", "left")
         .withColumn("_cut", cut(F.col(text), F.col("_runs")))
         .withColumns({c: F.col(f"_cut.{c}") for c in ("removed", "kept")})
         .drop("_doc", "_runs", "_cut")
     )
 
 
+@F.arrow_udf("string")
+def decoded(column: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without characters of which only some bytes are left."""
+    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document consists of 200-byte strings that recur in the corpus."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
