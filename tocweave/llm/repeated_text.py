@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tocweave.llm.ragged import hash_spans, ranges, text_bytes, words_at
 from tocweave.llm.storage import saved
@@ -292,7 +293,7 @@ def remove_repeated_text(
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def decoded(column: pa.Array) -> pa.Array:
     """UTF-8 bytes as text, without characters of which only some bytes are left."""
     return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
