@@ -85,9 +85,8 @@ def state2(name: Column | str) -> Column:
 def host(url: Column | str) -> Column:
     """Text after the first '://' up to the next '/', '?' or the end; NULL without '://'."""
     u = _col(url)
-    rest = F.substring_index(u, "://", -1)
-    h = F.regexp_extract(rest, r"^([^/?]*)", 1)
-    return F.when(F.locate("://", u) > 0, h)
+    at = F.locate("://", u)
+    return F.when(at > 0, F.regexp_extract(F.substr(u, at + 3), r"^([^/?]*)", 1))
 
 
 def path_name(url: Column | str) -> Column:

@@ -359,8 +359,8 @@ def _plan_urls(edges: DataFrame) -> DataFrame:
         edges.where(F.col("plan_id").isNotNull())
         .groupBy(*SCOPE, "plan_id", "url")
         .agg(
-            F.max((mt == "group").cast("int")).alias("g"),
-            F.max((mt == "individual").cast("int")).alias("i"),
+            F.max(F.coalesce(mt == "group", F.lit(False)).cast("int")).alias("g"),
+            F.max(F.coalesce(mt == "individual", F.lit(False)).cast("int")).alias("i"),
         )
         .withColumn("codes", name_state_codes_of_url("url"))
     )

@@ -34,9 +34,18 @@ def _both_ways(e: DataFrame) -> DataFrame:
     )
 
 
+def _smallest(d: DataFrame) -> DataFrame:
+    """Smallest node among u and its neighbours, per u.
+
+    Checkpointed before it is joined: Spark only splits the partition of a hub
+    node when neither side of the join is an aggregate.
+    """
+    return cut_lineage(d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e)
-    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = _smallest(d)
     return _canonical(
         d.join(m, "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("a"), F.col("m").alias("b")
@@ -47,7 +56,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     # Orient every edge from its larger to its smaller end.
     d = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = _smallest(d)
     linked = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))

@@ -27,7 +27,7 @@ from tocweave.session import new_run_dir, run_processed_at
 from tocweave.sources import documents as D
 from tocweave.sources import inputs
 from tocweave.sources import staging as S
-from tocweave.sources.tables import read_table, write_table
+from tocweave.sources.tables import empty_scope, read_table, write_table
 from tocweave.streaming import jobs as J
 
 REPORT = StructType(
@@ -236,9 +236,16 @@ def backfill_scopes(
     index = E.file_index(s, processed_at)
     plans = E.plan_table(E.plan_file_edges(s))
     result = E.files_for_state_and_plan(index, plans, state, plan_text)
-    write_table(index, f"{root}/index", "network_file_name", "replace_scopes")
-    write_table(plans, f"{root}/plan", "plan_name", "replace_scopes")
-    write_table(result, f"{root}/result", "file_name", "replace_scopes")
+    for table, kind, schema, cluster_by in (
+        (index, "index", INDEX, "network_file_name"),
+        (plans, "plan", PLAN_SCHEMA, "plan_name"),
+        (result, "result", RESULT_SCHEMA, "file_name"),
+    ):
+        write_table(table, f"{root}/{kind}", cluster_by, "replace_scopes")
+        # The write above leaves scopes alone that have no rows any more.
+        now = table.select(*SCOPE).distinct()
+        for scope in join_on(scopes.select(*SCOPE).distinct(), now, SCOPE, "left_anti").collect():
+            empty_scope(s.sparkSession, f"{root}/{kind}", schema, scope["insurer"], scope["reporting_month"])
 
 
 def table_counts(spark: SparkSession, root: str, scopes: DataFrame | None = None) -> DataFrame:
@@ -265,15 +272,13 @@ def table_counts(spark: SparkSession, root: str, scopes: DataFrame | None = None
 
 
 def scope_backfill(spark: SparkSession, tables_dir: str, insurer: str = "ardenvale") -> DataFrame:
-    """Rebuilds every scope of one insurer (twice, to show a rerun changes nothing) and counts its rows."""
+    """Rebuilds every scope of one insurer and counts its rows."""
     structures = inputs.structures(spark, tables_dir)
     scopes = (
         E.with_scope(structures).where(F.col("insurer") == F.lit(insurer)).select(*SCOPE).distinct()
     )
     root = new_run_dir(spark, "backfill")
-    processed_at = run_processed_at(spark)
-    backfill_scopes(spark, structures, scopes, root, processed_at)
-    backfill_scopes(spark, structures, scopes, root, processed_at)
+    backfill_scopes(spark, structures, scopes, root, run_processed_at(spark))
     return table_counts(spark, root, scopes)
 
 
@@ -338,11 +343,15 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
     complete = {(r["insurer"], r["reporting_month"]) for r in rows if r["complete"]}
     files = _Files(spark)
     left = 0
-    for ins_dir in files.children(staging):
-        for month_dir in files.children(f"{staging}/{ins_dir}"):
-            key = (_partition_value(ins_dir), _partition_value(month_dir))
+    insurers = [
+        f"{staging}/{run}/{i}" for run in files.children(staging) for i in files.children(f"{staging}/{run}")
+        if "=" in i
+    ]
+    for ins_dir in insurers:
+        for month_dir in files.children(ins_dir):
+            key = (_partition_value(ins_dir.rsplit("/", 1)[1]), _partition_value(month_dir))
             if key in complete:
-                files.remove(f"{staging}/{ins_dir}/{month_dir}")
+                files.remove(f"{ins_dir}/{month_dir}")
             else:
                 left += 1
     if left == 0:

@@ -1,10 +1,11 @@
 """The staging area: structures landed as small JSON files per insurer and reporting month.
 
-Layout: `<root>/scope_insurer=<i>/scope_month=<MM-YYYY>/part-*.json`. The two
-folder columns are copies of insurer and reporting_month, so every JSON
-record still holds all seven structure columns. Files are written through
-Spark's commit protocol: a file appears under its final name only once its
-task has committed, so readers never see half-written files.
+Layout: `<root>/run-<id>/scope_insurer=<i>/scope_month=<MM-YYYY>/part-*.json`.
+The two folder columns are copies of insurer and reporting_month, so every JSON
+record still holds all seven structure columns. A run writes to a folder that
+readers skip and renames it once everything is in it, with a small table of the
+run's documents (`_documents`). A run that dies halfway leaves nothing visible,
+and a rerun stages its documents whole.
 
 Staged files are read with the declared schema, never inferred. A line may be
 one JSON record (JSON Lines) or a JSON array of records (the one-line array
@@ -15,6 +16,8 @@ rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -58,14 +61,21 @@ def read_staged(spark: SparkSession, path: str, streaming: bool = False) -> Data
 
 
 def staged_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(insurer, toc_url) of every document with a staged record; empty before the first run."""
+    """(insurer, toc_url) of every staged document, from the runs' own lists; empty before the first run."""
+    schema = "insurer string, toc_url string"
     try:
-        df = read_staged(spark, path)
+        return spark.read.schema(schema).parquet(f"{path}/run-*/_documents").distinct()
     except AnalysisException as err:
         if not is_missing_path(err):
             raise
-        return spark.createDataFrame([], "insurer string, toc_url string")
-    return df.where(F.col("toc_url").isNotNull()).select("insurer", "toc_url").distinct()
+        return spark.createDataFrame([], schema)
+
+
+def _publish(spark: SparkSession, hidden: str, shown: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(hidden).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.rename(path(hidden), path(shown)):
+        raise OSError(f"could not rename {hidden} to {shown}")
 
 
 def stage(
@@ -90,6 +100,8 @@ def stage(
     )
     # Rebalanced first: a document that holds a large share of the rows is
     # spread over many writing tasks instead of one.
+    run = uuid.uuid4().hex
+    hidden = f"{path.rstrip('/')}/_run-{run}"
     (
         out.hint("rebalance")
         .write.mode("append")
@@ -98,8 +110,10 @@ def stage(
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
-        .json(path)
+        .json(hidden)
     )
+    new.select("insurer", "toc_url").distinct().write.parquet(f"{hidden}/_documents")
+    _publish(spark, hidden, f"{path.rstrip('/')}/run-{run}")
     return new
 
 

@@ -13,6 +13,8 @@ tight on the cluster column, so point lookups by name skip row groups.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,6 +49,18 @@ def write_table(
     w.parquet(path)
 
 
+def empty_scope(
+    spark: SparkSession, path: str, schema: StructType, insurer: str | None, reporting_month: str | None
+) -> None:
+    """Replaces one scope's rows with none."""
+    folders = [
+        f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else quote(value, safe=' -_.')}"
+        for column, value in zip(SCOPE, (insurer, reporting_month), strict=True)
+    ]
+    fields = StructType([f for f in schema.fields if f.name not in SCOPE])
+    spark.createDataFrame([], fields).write.mode("overwrite").parquet("/".join([path, *folders]))
+
+
 def _with_scope_types(schema: StructType) -> StructType:
     fields = [f for f in schema.fields if f.name not in SCOPE]
     return StructType(

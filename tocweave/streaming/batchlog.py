@@ -5,9 +5,9 @@ so every sink here keys what it writes by something the replay reproduces:
 
 - `BatchLog` writes each micro-batch's output to its own `batch_id=<n>`
   folder and overwrites it on replay; readers aggregate over all batches.
-- `KeyedTable` upserts rows into a table bucketed by a hash of the key with
-  an idempotent merge (min, max, set union), rewriting only the buckets the
-  batch touches.
+- `KeyedTable` logs each micro-batch's rows in the same way and merges them by
+  key on read. Every few batches the merged table is saved as a new version, so
+  reads stay short. Nothing that was committed is ever overwritten by other data.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tocweave.session import cut_lineage
 from tocweave.sources.tables import is_missing_path
 
 
@@ -48,48 +47,45 @@ class BatchLog:
         return df
 
 
+VERSION = StructType([StructField("version", LongType(), True)])
+
+
 class KeyedTable:
-    """A table keyed by some columns, partitioned into hash buckets of the key.
+    """One row per key, merged from the rows of all micro-batches.
 
-    `upsert` merges a batch of rows into the buckets it touches with `merge`,
-    a function from (stored rows ∪ batch rows) to one row per key that must be
+    `merge` turns rows of several batches into one row per key. It must be
     idempotent and order-free, so replays and reordering change nothing.
     """
 
-    def __init__(self, path: str, schema: StructType, keys: list[str], buckets: int = 64):
+    def __init__(
+        self, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], batches_per_version: int = 50
+    ):
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keys = keys
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        self.merge = merge
+        self.batches_per_version = batches_per_version
+        self.deltas = BatchLog(f"{self.path}/batches", schema)
+        self.versions = BatchLog(f"{self.path}/versions", schema)
+        self.finished = BatchLog(f"{self.path}/finished", VERSION)
+
+    def _merged(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        version = self.finished.read(spark, before).agg(F.max("version")).first()[0]
+        deltas = self.deltas.read(spark)
+        if version is None:
+            rows = deltas.drop("batch_id")
+        else:
+            stored = self.versions.read(spark).where(F.col("batch_id") == version)
+            rows = stored.unionByName(deltas.where(F.col("batch_id") > version)).drop("batch_id")
+        return self.merge(rows).select(*[f.name for f in self.schema.fields])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        full = StructType(self.schema.fields + [StructField("bucket", IntegerType(), True)])
-        try:
-            df = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as err:
-            if not is_missing_path(err):
-                raise
-            df = spark.createDataFrame([], full)
-        return df
-
-    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        spark = batch.sparkSession
-        rows = cut_lineage(batch.select(*[f.name for f in self.schema.fields]).withColumn(
-            "bucket", self._bucket()
-        ))
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self.read(spark).where(F.col("bucket").isin(touched))
-        merged = merge(stored.unionByName(rows)).withColumn("bucket", self._bucket())
-        # Materialized before writing: the write replaces the files it was read from.
-        merged = cut_lineage(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
+        return self._merged(spark)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Adds a micro-batch; a replay replaces what its first attempt left."""
+        self.deltas.write(batch, batch_id)
+        if (batch_id + 1) % self.batches_per_version == 0:
+            spark = batch.sparkSession
+            self.versions.write(self._merged(spark, before=batch_id), batch_id)
+            # Only a version that is complete gets its mark.
+            self.finished.write(spark.createDataFrame([(batch_id,)], VERSION), batch_id)

@@ -161,8 +161,14 @@ FIRST_DELIVERY = StructType(
 )
 
 
+STRUCTURE_KEY = ["insurer", "toc_url", "structure_no"]
+
+
 def structure_dedup_table(path: str) -> KeyedTable:
-    return KeyedTable(path, FIRST_DELIVERY, ["insurer", "toc_url", "structure_no"])
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*STRUCTURE_KEY).agg(F.min("first_staged_at").alias("first_staged_at"))
+
+    return KeyedTable(path, FIRST_DELIVERY, earliest)
 
 
 def structure_dedup(
@@ -170,22 +176,16 @@ def structure_dedup(
 ) -> StreamingQuery:
     """Keeps one row per (insurer, toc_url, structure_no) with its earliest staged_at.
 
-    The stored table is the state: each micro-batch is merged into it by key
-    with min(), so a re-delivery adds no row, an earlier delivery arriving
+    The stored table is the state: the micro-batches are merged by key with
+    min(), so a re-delivery adds no row, an earlier delivery arriving
     late lowers first_staged_at, and a replayed batch changes nothing.
     """
     table = structure_dedup_table(path)
-    keys = ["insurer", "toc_url", "structure_no"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.min("first_staged_at").alias("first_staged_at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(
-            batch.groupBy(*keys).agg(F.min("staged_at").alias("first_staged_at")), merge
-        )
+        table.write(table.merge(batch.withColumnRenamed("staged_at", "first_staged_at")), batch_id)
 
-    return _foreach(stream.select(*keys, "staged_at"), sink, checkpoint, available_now)
+    return _foreach(stream.select(*STRUCTURE_KEY, "staged_at"), sink, checkpoint, available_now)
 
 
 NEW_FILE = StructType(
@@ -199,7 +199,12 @@ NEW_FILE = StructType(
 
 
 def new_file_table(path: str) -> KeyedTable:
-    return KeyedTable(path, NEW_FILE, ["insurer", "url"])
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("insurer", "url").agg(
+            F.min(F.struct(F.col("first_seen_at"), F.col("reporting_month"))).alias("f")
+        ).select("insurer", "url", "f.first_seen_at", "f.reporting_month")
+
+    return KeyedTable(path, NEW_FILE, first)
 
 
 def new_file_alerts(
@@ -208,11 +213,6 @@ def new_file_alerts(
     """One row per (insurer, url) across all months: when its edges were first staged."""
     table = new_file_table(path)
 
-    def first(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("insurer", "url").agg(
-            F.min(F.struct(F.col("first_seen_at"), F.col("reporting_month"))).alias("f")
-        ).select("insurer", "url", "f.first_seen_at", "f.reporting_month")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Every file element of a structure with plans is an edge url; the
         # plan multiplicity does not change the earliest staging time.
@@ -222,13 +222,19 @@ def new_file_alerts(
             F.col("staged_at").alias("first_seen_at"),
             F.explode(F.col("in_network_files.location")).alias("url"),
         )
-        table.upsert(first(files.where(F.col("url").isNotNull())), first)
+        table.write(table.merge(files.where(F.col("url").isNotNull())), batch_id)
 
     return _foreach(stream, sink, checkpoint, available_now)
 
 
 def file_registry_table(path: str) -> KeyedTable:
-    return KeyedTable(path, H.FILE_REGISTRY, ["insurer", "url"])
+    def united(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("insurer", "url").agg(
+            F.first("network_file_name").alias("network_file_name"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
+        )
+
+    return KeyedTable(path, H.FILE_REGISTRY, united)
 
 
 def file_registry(
@@ -237,17 +243,11 @@ def file_registry(
     """Merges each micro-batch's index rows into the per-insurer file registry."""
     table = file_registry_table(path)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("insurer", "url").agg(
-            F.first("network_file_name").alias("network_file_name"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
-        )
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         files = indexed_files(batch).withColumn(
             "network_file_name", names.network_file_name("url")
         )
-        table.upsert(H.file_registry_rows(files), merge)
+        table.write(H.file_registry_rows(files), batch_id)
 
     return _foreach(stream, sink, checkpoint, available_now)
 
