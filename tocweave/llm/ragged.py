@@ -33,6 +33,15 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         start = end
 
 
+def batch_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most max_bytes of text, or one longer row."""
+    for batch in batches:
+        start = 0
+        for part in slices(batch.column(text), max_bytes):
+            yield batch.slice(start, len(part))
+            start += len(part)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers start, start + 1, ... of every (start, length), concatenated."""
     total = int(lengths.sum())

@@ -33,12 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tocweave.llm.ragged import hash_spans, ranges, text_bytes, words_at
+from tocweave.llm.ragged import batch_slices, hash_spans, ranges, text_bytes, words_at
 from tocweave.llm.storage import saved
 
 LENGTH = 200
 CHUNK = 1 << 20
 PIECE = 16
+BATCH_BYTES = 12 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,7 +116,7 @@ def _suffixes(length: int):
     """Token sequences of the anchored suffixes of (doc, text) rows."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_slices(batches, "text", BATCH_BYTES):
             docs = batch.column("_doc").to_numpy()
             data, offsets = text_bytes(batch.column("text"))
             parts = [[], [], [], [], []]
@@ -201,7 +202,7 @@ def _finer(parts, length: int, text: str):
     """Token sequences of the parts into which a text's unsettled runs are cut."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_slices(batches, text, BATCH_BYTES):
             data, offsets = text_bytes(batch.column(text))
             lists = batch.column("_runs")
             runs = lists.flatten().to_numpy()
