@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tocweave.functions import names
-from tocweave.operators import counts
+from tocweave.operators import counts, similarity
+from tocweave.plans import loading
 from tocweave.plans.loading import backfill_scopes, table_counts
-from tocweave.schema import STAGED_STRUCTURE
+from tocweave.schema import FETCH_LOG, STAGED_STRUCTURE
 from tocweave.session import new_run_dir
 from tocweave.sources import jsonscan, staging
 from tocweave.streaming.batchlog import KeyedTable
@@ -78,3 +81,62 @@ def test_keyed_table_survives_replays_and_half_written_versions(spark):
         table.write(batch, number)
         table.write(batch, number)
     assert {tuple(r) for r in table.read(spark).collect()} == {("a", 3), ("b", 4), ("c", 1)}
+
+
+def fetched(number: int, month: str, files: list[str]) -> tuple:
+    plan = {"plan_id": "12-3456789", "plan_name": "Gold PPO"}
+    entry = {"reporting_plans": [plan], "in_network_files": [{"location": f"https://x.example/{f}"} for f in files]}
+    url = f"https://x.example/2024-{month}-01_acme_{number}_index.json"
+    return (number, url, WHEN, 200, None, bytearray(json.dumps({"reporting_structure": [entry]}).encode()))
+
+
+def load(spark, root: str, fetches: list[tuple]) -> dict[str, str]:
+    log = spark.createDataFrame(fetches, FETCH_LOG)
+    listed = log.select(F.lit("acme").alias("insurer"), "toc_url")
+    nothing = spark.createDataFrame([], STAGED_STRUCTURE)
+    report = loading.run_etl(spark, listed, log, nothing, root, WHEN)
+    return {r.toc_url: r.status for r in report.collect()}
+
+
+def test_months_load_after_earlier_ones_were_retired(spark):
+    root = new_run_dir(spark, "retire")
+    february = fetched(1, "02", ["NY_a.json", "NY_b.json"])
+    load(spark, root, [february])
+    assert [tuple(r)[4:] for r in loading._retire_completed(spark, root).collect()] == [(True, True)]
+    assert staging.valid_structures(staging.read_staged(spark, f"{root}/staging")).count() == 0
+    statuses = load(spark, root, [february, fetched(2, "02", ["NY_a.json"]), fetched(3, "03", ["NY_a.json"])])
+    assert sorted(statuses.values()) == ["loaded", "retired", "retired"]
+    for kind, table in loading.read_tables(spark, root).items():
+        months = sorted(r.reporting_month for r in table.collect())
+        assert months == ["02-2024", "02-2024", "03-2024"], kind
+
+
+def test_staged_records_that_do_not_parse_are_set_apart(spark):
+    path = new_run_dir(spark, "corrupt")
+    lines = ['{"insurer":"acme","toc_url":"u","structure_no":1}', '{"insurer":"acme","toc_u']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(path)
+    assert staging.valid_structures(staging.read_staged(spark, path)).count() == 1
+    assert [r["_corrupt_record"] for r in staging.corrupt_records(spark, path).collect()] == lines[1:]
+
+
+def test_continuous_load_takes_listings_and_fetches_in_any_order(spark):
+    root = new_run_dir(spark, "arrivals")
+    first, second = fetched(1, "02", ["NY_a.json", "NY_b.json"]), fetched(2, "02", ["NY_a.json"])
+    urls = [first[1], second[1]]
+    for fetch, listed in ((first, urls[1:]), (second, urls), (None, urls)):
+        if fetch:
+            spark.createDataFrame([fetch], FETCH_LOG).write.mode("append").parquet(f"{root}/landing")
+        manifest = spark.createDataFrame([("acme", u) for u in listed], "insurer string, toc_url string")
+        log = spark.readStream.schema(FETCH_LOG).parquet(f"{root}/landing")
+        loading.load_arrivals(spark, manifest, log, root, WHEN)
+    rows = {kind: table.count() for kind, table in loading.read_tables(spark, root).items()}
+    assert rows == {"index": 2, "plan": 3, "result": 3}
+
+
+def test_pairs_of_a_group_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_MEMBERS", 3)
+    same = [("acme", "02-2024", f"p{k}", f"u{u}") for k in range(8) for u in range(20)]
+    near = [("acme", "02-2024", f"q{k}", f"u{u}") for k in range(4) for u in range(19)]
+    edges = spark.createDataFrame(same + near, "insurer string, reporting_month string, plan_id string, url string")
+    got = [(r.plan_id, r.other_plan_id) for r in similarity.similar_pairs(edges).collect()]
+    assert sorted(got) == sorted(combinations([f"p{k}" for k in range(8)] + [f"q{k}" for k in range(4)], 2))

@@ -16,18 +16,20 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from tocweave.functions import names
 from tocweave.operators import edges as E
 from tocweave.operators.scopes import join_on
 from tocweave.plans.core import PLAN_SCHEMA, RESULT_SCHEMA
 from tocweave.schema import INDEX, SCOPE, STAGED_FIELDS
-from tocweave.session import new_run_dir, run_processed_at
+from tocweave.session import cut_lineage, new_run_dir, run_processed_at
 from tocweave.sources import documents as D
 from tocweave.sources import inputs
 from tocweave.sources import staging as S
-from tocweave.sources.tables import empty_scope, read_table, write_table
+from tocweave.sources.tables import empty_scope, is_missing_path, read_table, write_table
 from tocweave.streaming import jobs as J
 
 REPORT = StructType(
@@ -67,81 +69,59 @@ def run_etl(
     """Loads manifest documents into plan, index and result tables under root; returns the entry report.
 
     status, first that applies: 'no_date' (the document name holds no date),
-    'already_staged' (already_staged holds that insurer and URL), 'missing'
-    (no successful fetch), 'unreadable' (the latest successful body is cut
-    short or invalid), else 'loaded' with its structure count.
+    'already_staged' (already_staged holds that insurer and URL), 'retired' (the
+    insurer-month was closed before), 'missing' (no successful fetch), 'unreadable'
+    (the latest successful body is cut short or invalid), else 'loaded' with its
+    structure count. Only bodies that the last three need are read, each once.
     """
-    entries = manifest_entries(manifest)
-    chosen = D.latest_successful_fetch(documents)
-    checked_path = f"{root}/work/checked"
-    D.decode_check(chosen).select("toc_url", "complete").write.mode("overwrite").parquet(
-        checked_path
+    staged_pairs = already_staged.select("insurer", "toc_url").distinct().withColumn("_staged", F.lit(True))
+    retired = _rows_or_none(spark, f"{root}/retired", RETIRED).distinct().withColumn("_retired", F.lit(True))
+    entries = join_on(manifest_entries(manifest), staged_pairs, ["insurer", "toc_url"], "left", null_safe=())
+    entries = cut_lineage(join_on(entries, retired, SCOPE, "left"))
+    early = (
+        F.when(F.col("reporting_month").isNull(), "no_date")
+        .when(F.col("_staged"), "already_staged")
+        .when(F.col("_retired"), "retired")
     )
-    checked = spark.read.parquet(checked_path)
-    ingested_path = f"{root}/work/ingested"
-    D.structures_of(chosen.join(checked.where("complete"), "toc_url", "left_semi")).write.mode(
-        "overwrite"
-    ).parquet(ingested_path)
-    ingested = spark.read.parquet(ingested_path)
-    counts = ingested.groupBy("toc_url").agg(F.count(F.lit(1)).alias("n"))
-
-    staged_pairs = already_staged.select("insurer", "toc_url").distinct().withColumn(
-        "_staged", F.lit(True)
+    wanted = entries.where(early.isNull()).select("toc_url").distinct()
+    chosen = D.latest_successful_fetch(documents.join(wanted, "toc_url", "left_semi"))
+    # All rows of a body are in one file, so a run that dies leaves no body half saved.
+    parsed_path = f"{root}/parsed"
+    known = cut_lineage(_rows_or_none(spark, parsed_path, D.PARSED).where("structure_no = 0").select("fetch_id"))
+    D.parsed_bodies(chosen.join(known, "fetch_id", "left_anti")).write.mode("append").parquet(parsed_path)
+    parsed = spark.read.schema(D.PARSED).parquet(parsed_path).join(
+        chosen.select("fetch_id"), "fetch_id", "left_semi"
     )
-    e = (
-        join_on(entries, staged_pairs, ["insurer", "toc_url"], "left", null_safe=())
-        .join(checked, "toc_url", "left")
-        .join(counts, "toc_url", "left")
+    checked = parsed.groupBy("toc_url").agg(
+        F.bool_and("complete").alias("complete"), F.count_if(F.col("structure_no") > 0).alias("n")
     )
-    status = (
-        F.when(F.col("reporting_month").isNull(), "no_date")
-        .when(F.col("_staged"), "already_staged")
-        .when(F.col("complete").isNull(), "missing")
+
+    status = F.coalesce(
+        early,
+        F.when(F.col("complete").isNull() & F.col("n").isNull(), "missing")
         .when(~F.col("complete"), "unreadable")
-        .otherwise("loaded")
+        .otherwise("loaded"),
     )
-    report = e.select(
+    report = entries.join(checked, "toc_url", "left").select(
         "insurer",
         "toc_url",
         "index_file_name",
         "reporting_month",
         status.alias("status"),
-        F.when(status == "loaded", F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias(
-            "structures"
-        ),
+        F.when(status == "loaded", F.col("n")).otherwise(0).cast("long").alias("structures"),
     )
     report_path = f"{root}/report"
     report.write.mode("overwrite").parquet(report_path)
     report = spark.read.schema(REPORT).parquet(report_path)
 
     loaded = report.where(F.col("status") == "loaded").select("insurer", "toc_url")
-    structures = loaded.join(ingested, "toc_url").select(
-        "insurer",
-        "toc_url",
-        "structure_no",
-        E.processed_at_literal(processed_at).alias("staged_at"),
-        "allowed_amount_file",
-        "in_network_files",
-        "reporting_plans",
-    ).select(*STAGED_FIELDS)
-    staging = f"{root}/staging"
-    S.stage(spark, structures, staging, records_per_file)
-
-    tables = f"{root}/tables"
+    structures = _staged_rows(loaded.join(D.complete_structures(parsed), "toc_url"), processed_at)
+    S.stage(spark, structures, f"{root}/staging", records_per_file)
     if streaming:
-        stream = J.structure_stream(spark, staging, fmt="json")
-        queries = J.incremental_load(stream, tables, f"{root}/checkpoints", processed_at)
-        queries.append(
-            J.file_plan_join(
-                stream, f"{tables}/result", f"{root}/checkpoints/result", state, plan_text
-            )
-        )
-        for q in queries:
-            q.awaitTermination()
-            if q.exception():
-                raise q.exception()
+        _stream_tables(spark, root, processed_at, state, plan_text)
     else:
-        staged = S.read_staged(spark, staging).drop("_corrupt_record")
+        tables = f"{_load_dir(spark, root)}/tables"
+        staged = S.valid_structures(S.read_staged(spark, f"{root}/staging"))
         index = E.file_index(staged, processed_at)
         plans = E.plan_table(E.plan_file_edges(staged))
         write_table(index, f"{tables}/index", "network_file_name", "replace_scopes")
@@ -155,14 +135,101 @@ def run_etl(
     return report
 
 
+RETIRED = StructType([StructField(c, StringType(), True) for c in SCOPE])
+CLOSED = StructType([StructField("load", LongType(), True)])
+
+
+def _rows_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table, or no rows where it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _open_load(spark: SparkSession, root: str) -> int:
+    """Number of the load that new documents go to.
+
+    Stream checkpoints and the logs of the tables they feed belong together. Once
+    a load's checkpoints are retired, its tables stay as they are and the next load
+    writes its own.
+    """
+    last = _rows_or_none(spark, f"{root}/closed", CLOSED).agg(F.max("load")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def _load_dir(spark: SparkSession, root: str) -> str:
+    return f"{root}/loads/{_open_load(spark, root)}"
+
+
+def _staged_rows(rows: DataFrame, processed_at: datetime) -> DataFrame:
+    return rows.withColumn("staged_at", E.processed_at_literal(processed_at)).select(*STAGED_FIELDS)
+
+
+def _finish(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
+
+
+def _stream_tables(spark: SparkSession, root: str, processed_at: datetime, state: str, plan_text: str) -> None:
+    """Brings the tables up to date with the staging area, with one query and checkpoint per table."""
+    load = _load_dir(spark, root)
+    stream = J.structure_stream(spark, f"{root}/staging", fmt="json")
+    queries = J.incremental_load(stream, f"{load}/tables", f"{load}/checkpoints", processed_at)
+    queries.append(
+        J.file_plan_join(stream, f"{load}/tables/result", f"{load}/checkpoints/result", state, plan_text)
+    )
+    _finish(queries)
+
+
+def load_arrivals(
+    spark: SparkSession,
+    manifest: DataFrame,
+    documents: DataFrame,
+    root: str,
+    processed_at: datetime,
+    state: str = "NY",
+    plan_text: str = "PPO",
+    records_per_file: int = 10,
+) -> None:
+    """One run of the continuous load: everything listed and fetched since the last run goes into the tables.
+
+    documents is the fetch log as a stream, manifest all entries so far. A document
+    is loaded once for each insurer that lists it, from its first complete fetch,
+    whichever of listing and fetch comes first. Entries without a date in the document
+    name are left out and reported in the folder `rejected`.
+    """
+    ingest = f"{root}/ingest"
+    _finish([J.ingest_documents(documents, ingest, f"{root}/checkpoints/ingest", records_per_file=None)])
+    entries = manifest_entries(manifest)
+    dated = F.col("reporting_month").isNotNull()
+    entries.where(~dated).write.mode("overwrite").parquet(f"{root}/rejected")
+    # Filtered before the join, so that documents of earlier runs are not read again.
+    new = entries.where(dated).select("insurer", "toc_url").join(
+        S.staged_documents(spark, f"{root}/staging"), ["insurer", "toc_url"], "left_anti"
+    )
+    structures = _staged_rows(new.join(J.ingested_structures(spark, ingest), "toc_url"), processed_at)
+    S.stage(spark, structures, f"{root}/staging", records_per_file)
+    _stream_tables(spark, root, processed_at, state, plan_text)
+
+
 def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The index, plan and result tables that run_etl maintains under root."""
-    tables = f"{root}/tables"
-    return {
-        "index": read_table(spark, f"{tables}/index", INDEX),
-        "plan": read_table(spark, f"{tables}/plan", PLAN_SCHEMA),
-        "result": read_table(spark, f"{tables}/result", RESULT_SCHEMA),
-    }
+    """The index, plan and result tables that the loads under root maintain."""
+    def table(kind: str, schema: StructType) -> DataFrame:
+        out = spark.createDataFrame([], schema)
+        for load in range(_open_load(spark, root) + 1):
+            try:
+                out = out.unionByName(read_table(spark, f"{root}/loads/{load}/tables/{kind}", schema))
+            except AnalysisException as err:  # a load without such rows has no folder
+                if not is_missing_path(err):
+                    raise
+        return out
+
+    return {"index": table("index", INDEX), "plan": table("plan", PLAN_SCHEMA), "result": table("result", RESULT_SCHEMA)}
 
 
 def toc_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,9 +321,7 @@ def table_counts(spark: SparkSession, root: str, scopes: DataFrame | None = None
     for kind, schema in [("index", INDEX), ("plan", PLAN_SCHEMA), ("result", RESULT_SCHEMA)]:
         try:
             t = read_table(spark, f"{root}/{kind}", schema)
-        except Exception as err:  # a kind with no rows yet has no folder
-            from tocweave.sources.tables import is_missing_path
-
+        except AnalysisException as err:  # a kind with no rows yet has no folder
             if not is_missing_path(err):
                 raise
             continue
@@ -314,13 +379,14 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
     """Retires the complete scopes of a load that this same run wrote under root.
 
     A scope is complete when its index and plan tables hold exactly the rows
-    its staged structures give. Its staging folder is then removed, and once
-    no staged scope is left, the stream checkpoints go with it, so staging
-    and checkpoints are always retired together. Only folders of the run that
-    called this are touched.
+    its staged structures give. It is listed as retired, so that later loads leave it
+    alone, and its staging folder is removed. Once no staged scope is left, the
+    load is closed and its stream checkpoints go too. The tables stay readable,
+    and later months can be loaded under the same root. Only folders of the run
+    that called this are touched.
     """
     staging = f"{root}/staging"
-    staged = S.read_staged(spark, staging).drop("_corrupt_record")
+    staged = S.valid_structures(S.read_staged(spark, staging))
     want_index = E.file_index(staged, datetime(1970, 1, 1)).groupBy(*SCOPE).agg(
         F.count(F.lit(1)).alias("want_index")
     )
@@ -341,8 +407,10 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = status.collect()
     complete = {(r["insurer"], r["reporting_month"]) for r in rows if r["complete"]}
+    spark.createDataFrame(list(complete), RETIRED).write.mode("append").parquet(f"{root}/retired")
     files = _Files(spark)
     left = 0
+    removed = set()
     insurers = [
         f"{staging}/{run}/{i}" for run in files.children(staging) for i in files.children(f"{staging}/{run}")
         if "=" in i
@@ -352,14 +420,17 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
             key = (_partition_value(ins_dir.rsplit("/", 1)[1]), _partition_value(month_dir))
             if key in complete:
                 files.remove(f"{ins_dir}/{month_dir}")
+                removed.add(key)
             else:
                 left += 1
     if left == 0:
-        files.remove(f"{root}/checkpoints")
+        load = _open_load(spark, root)
+        spark.createDataFrame([(load,)], CLOSED).write.mode("append").parquet(f"{root}/closed")
+        files.remove(f"{root}/loads/{load}/checkpoints")
     return spark.createDataFrame(
         [
             (r["insurer"], r["reporting_month"], r["index_rows"], r["plan_rows"],
-             bool(r["complete"]), bool(r["complete"]))
+             bool(r["complete"]), (r["insurer"], r["reporting_month"]) in removed)
             for r in rows
         ],
         "insurer string, reporting_month string, index_rows long, plan_rows long, "

@@ -60,6 +60,21 @@ def read_staged(spark: SparkSession, path: str, streaming: bool = False) -> Data
     return df.select(*STAGED_FIELDS, CORRUPT)
 
 
+def valid_structures(staged: DataFrame) -> DataFrame:
+    """Staged rows without the records that do not parse; `corrupt_records` shows those."""
+    # Spark refuses a scan that needs only the text of corrupt records, as count() would;
+    # the second condition always holds and makes it read toc_url too.
+    reads_url = F.char_length(F.coalesce("toc_url", F.lit(""))) >= 0
+    return staged.where(F.col(CORRUPT).isNull() & reads_url).drop(CORRUPT)
+
+
+def corrupt_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every staged record that does not parse: its file, its text, and what could be read of its document."""
+    return staged_files(spark, path).where(F.col(CORRUPT).isNotNull()).select(
+        "staged_file", "insurer", "toc_url", CORRUPT
+    )
+
+
 def staged_documents(spark: SparkSession, path: str) -> DataFrame:
     """(insurer, toc_url) of every staged document, from the runs' own lists; empty before the first run."""
     schema = "insurer string, toc_url string"

@@ -87,10 +87,13 @@ def read_scope(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    insurer: str,
+    insurer: str | None,
     reporting_month: str | None,
 ) -> DataFrame:
-    """One scope of a table, or an empty typed frame when the table does not exist."""
+    """One month of a table for one insurer, or for all when insurer is None.
+
+    An empty typed frame when the table does not exist.
+    """
     try:
         # Resolving the relation lists the folder, which raises on a missing path.
         df = read_table(spark, path, schema)
@@ -103,11 +106,11 @@ def read_scope(
         if reporting_month is None
         else F.col("reporting_month") == F.lit(reporting_month)
     )
-    return df.where((F.col("insurer") == F.lit(insurer)) & month)
+    return df.where(month if insurer is None else (F.col("insurer") == F.lit(insurer)) & month)
 
 
 def read_index(
-    spark: SparkSession, root: str, insurer: str, reporting_month: str | None
+    spark: SparkSession, root: str, insurer: str | None, reporting_month: str | None
 ) -> DataFrame:
-    """The saved file index of one insurer and month, empty when none was written."""
+    """The saved file index of one month, of one insurer or (None) all; empty when none was written."""
     return read_scope(spark, f"{root}/index", INDEX, insurer, reporting_month)

@@ -35,14 +35,16 @@ from tocweave.schema import SCOPE, STAGED_STRUCTURE
 from tocweave.streaming.batchlog import BatchLog, KeyedTable
 
 PROCESSING_TIME = "5 seconds"
+# A name that holds a large share of a micro-batch is written by up to so many tasks.
+TASKS_PER_NAME = 16
 
 
 def structure_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Staged structures under a folder as an unbounded table ('parquet' or staged 'json')."""
     if fmt == "json":
-        from tocweave.sources.staging import read_staged
+        from tocweave.sources.staging import read_staged, valid_structures
 
-        return read_staged(spark, path, streaming=True).drop("_corrupt_record")
+        return valid_structures(read_staged(spark, path, streaming=True))
     return spark.readStream.schema(STAGED_STRUCTURE).parquet(path)
 
 
@@ -56,6 +58,7 @@ def _file_sink(
     df: DataFrame, path: str, checkpoint: str, available_now: bool, cluster_by: str | None
 ) -> StreamingQuery:
     keys = [*SCOPE, cluster_by] if cluster_by else list(SCOPE)
+    keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(TASKS_PER_NAME)))
     w = (
         df.repartition(*keys)
         .writeStream.format("parquet")
@@ -114,14 +117,9 @@ def file_plan_join(
     Both sides keep all their rows in state, so a file indexed in a later
     micro-batch still pairs with plan rows of earlier ones, and the reverse.
     """
-    idx = E.filter_state(
-        E.add_state_tokens(
-            distinct_index_rows(stream).withColumn(
-                "network_file_name", names.network_file_name("url")
-            )
-        ),
-        state,
-    ).select(
+    # Filtered first, so that only the state's urls are kept in the deduplication state.
+    named = indexed_files(stream).withColumn("network_file_name", names.network_file_name("url"))
+    idx = E.filter_state(E.add_state_tokens(named), state).dropDuplicates([*SCOPE, "url"]).select(
         F.col("insurer").alias("i_insurer"),
         F.col("reporting_month").alias("i_month"),
         F.col("network_file_name").alias("file_name"),
@@ -402,48 +400,48 @@ def ingest_documents(
     documents: DataFrame,
     root: str,
     checkpoint: str,
-    records_per_file: int = 10,
+    records_per_file: int | None = 10,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingests each document once, from its first complete successful fetch, as fetches arrive.
 
-    Per micro-batch: check every successful body, pick each URL's earliest
-    complete one, drop URLs ingested by earlier batches, cut out the
-    structures, stage them as JSON files, and log unreadable bodies by URL.
-    Every output is keyed by batch id, so a replayed batch rewrites exactly
-    what it wrote before.
+    Per micro-batch: drop URLs ingested by earlier batches, read every other
+    successful body once, keep the structures of each URL's earliest complete one,
+    stage them as JSON files, and log unreadable bodies by URL. With
+    records_per_file None no JSON is staged. Every output is keyed by batch id,
+    so a replayed batch rewrites exactly what it wrote before.
     """
     from tocweave.sources import documents as D
     from tocweave.sources.staging import TIMESTAMP_FORMAT
 
     done = BatchLog(f"{root}/ingested", INGESTED_URL)
+    read = BatchLog(f"{root}/parsed", D.PARSED)
     rows = BatchLog(f"{root}/structures", D.INGESTED)
     bad = BatchLog(f"{root}/unreadable", UNREADABLE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ok = D.successful_fetches(batch)
-        checked = D.decode_check(ok)
-        bad.write(checked.where(~F.col("complete")).select("toc_url", "fetch_id", "error"), batch_id)
-        good = ok.join(
-            checked.where(F.col("complete")).select("fetch_id"), "fetch_id", "left_semi"
-        )
-        first = good.groupBy("toc_url").agg(
+        spark = batch.sparkSession
+        earlier = done.read(spark, before=batch_id).select("toc_url")
+        read.write(D.parsed_bodies(D.successful_fetches(batch).join(earlier, "toc_url", "left_anti")), batch_id)
+        parsed = read.read(spark).where(F.col("batch_id") == batch_id)
+        bad.write(parsed.where(~F.col("complete")), batch_id)
+        fetches = batch.select("fetch_id", "fetched_at")
+        first = parsed.where("complete").join(fetches, "fetch_id").groupBy("toc_url").agg(
             F.min_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
         )
-        earlier = done.read(batch.sparkSession, before=batch_id).select("toc_url")
-        chosen = first.join(earlier, "toc_url", "left_anti")
-        done.write(chosen, batch_id)
-        picked = batch.sparkSession.read.parquet(f"{done.path}/batch_id={batch_id}")
-        bodies = good.join(picked, ["toc_url", "fetch_id"], "left_semi")
-        rows.write(D.structures_of(bodies), batch_id)
-        staged = batch.sparkSession.read.parquet(f"{rows.path}/batch_id={batch_id}")
-        (
-            staged.write.mode("overwrite")
-            .option("maxRecordsPerFile", records_per_file)
-            .option("ignoreNullFields", "false")
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(f"{root}/staging/batch_id={batch_id}")
+        rows.write(
+            parsed.where(F.col("structure_no") > 0).join(first, ["toc_url", "fetch_id"], "left_semi"), batch_id
         )
+        if records_per_file is not None:
+            (
+                spark.read.parquet(f"{rows.path}/batch_id={batch_id}")
+                .write.mode("overwrite")
+                .option("maxRecordsPerFile", records_per_file)
+                .option("ignoreNullFields", "false")
+                .option("timestampFormat", TIMESTAMP_FORMAT)
+                .json(f"{root}/staging/batch_id={batch_id}")
+            )
+        done.write(first, batch_id)
 
     return _foreach(documents, sink, checkpoint, available_now)
 
