@@ -67,6 +67,10 @@ def test_main_text(spark):
         None: "",
         "": "",
         "a < b and c": "a < b and c",
+        """<p class="a"">one</p><p>two</p>""": "one\ntwo",
+        """<p>one<img alt='it's'> two</p><p title = 'a>b'>it's</p>""": "one two\nit's",
+        """<p id=a="b>one</p><p "c>two</p><p class=>three</p>""": "one\ntwo\nthree",
+        """<p>one</p><p class="two>three</p>""": "one",
     }
     got = extract_main_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()
     assert {r.html: r.text for r in got} == pages
