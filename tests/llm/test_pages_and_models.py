@@ -71,6 +71,9 @@ def test_main_text(spark):
         """<p>one<img alt='it's'> two</p><p title = 'a>b'>it's</p>""": "one two\nit's",
         """<p id=a="b>one</p><p "c>two</p><p class=>three</p>""": "one\ntwo\nthree",
         """<p>one</p><p class="two>three</p>""": "one",
+        "<html><head><meta charset=x><title>T</title><body><p>one<p>two": "one\ntwo",
+        "<head><style>p</style><template><p>x</p></template><link><p>one</p>": "one",
+        "<head><title>T</title>\none <b>two</b>": "one two",
     }
     got = extract_main_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()
     assert {r.html: r.text for r in got} == pages

@@ -32,7 +32,10 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
+        "track", "wbr"}
+# Any other element, and any text, ends a head that is still open.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # An opening tag closes an open element of these kinds.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -86,6 +89,8 @@ def parse_page(source: str) -> Page:
     while at < len(source):
         match = MARKUP.search(source, at)
         text = source[at : match.start() if match else len(source)]
+        if open_[-1][0] == "head" and text.strip():
+            close(len(open_) - 1)
         if text and not hidden:
             pieces.append(text)
             if in_link:
@@ -100,6 +105,8 @@ def parse_page(source: str) -> Page:
             if k := find({tag}):
                 close(k)
             continue
+        if open_[-1][0] == "head" and tag not in IN_HEAD:
+            close(len(open_) - 1)
         if tag == "br":
             pieces.append(" ")
         if tag not in INLINE:
