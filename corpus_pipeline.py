@@ -27,12 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates.
+    """Keeps one row of each group of near-duplicates, the one with the smallest doc_id.
 
-    Rows with a NULL doc_id stay, and so do rows that repeat a kept doc_id.
+    Rows are told apart by a key of their own, so a repeated row is a copy like
+    any other. A row with a NULL doc_id is kept only if its whole group has none.
     """
-    others = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(saved(others.distinct(), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "near-duplicates")
+    groups = simhash_groups(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
+    kept = saved(groups.groupBy("component_id").agg(first).select("row_key"), "near-duplicates")
+    others = saved(rows.select("row_key").join(kept, "row_key", "left_anti"), "near-duplicates")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

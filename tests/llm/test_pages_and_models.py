@@ -155,3 +155,16 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     kept = corpus_pipeline.cut_repeated_text(spark, docs.where("doc_id IN (1, 202, 203)"), str(tmp_path))
     after = {r.doc_id: r for r in kept.collect()}
     assert after[1].text == texts[1] and after[202].n_chars == len(texts[202]) - len(passage) == len(after[202].text)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
+    rng = random.Random(10)
+    a, b, c, d, e = (" ".join("".join(rng.choices("bcdfgaeiou", k=6)) for _ in range(90)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (2, b), (3, c), (3, d), (None, e), (None, e), (5, a)]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.repartition(3), str(tmp_path))
+    cut = corpus_pipeline.cut_repeated_text(spark, kept, str(tmp_path))
+    want = [(1, a), (2, b), (3, c), (3, d), (None, e)]
+    assert sorted(map(repr, cut.select("doc_id", "text").toLocalIterator())) == sorted(
+        f"Row(doc_id={k}, text={t!r})" for k, t in want
+    )
