@@ -133,6 +133,19 @@ def test_embedding_links(spark, shard_rows):
     assert all((got[k].n_links, got[k].component_id) == (0, k) for k in range(1000, 1006))
 
 
+def test_embedding_links_of_two_lengths(spark):
+    rng = np.random.default_rng(1)
+    rows = []
+    for size, first in ((24, 0), (10, 1000)):
+        centres = rng.normal(size=(200, size))
+        rows += [(first + k, (centres[k % 200] + 0.01 * rng.normal(size=size)).tolist(), 0) for k in range(400)]
+    rows.append((2000, [1.0, 2.0, 3.0], 0))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(table, least=0.99, shard_rows=150).collect()}
+    want = {first + k: (1, first + k % 200) for first in (0, 1000) for k in range(400)}
+    assert got == want | {2000: (0, 2000)}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     word = lambda rng: "".join(rng.choices("bcdfgaeiou", k=6))
     rng = random.Random(9)

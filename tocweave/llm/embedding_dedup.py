@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,23 +169,29 @@ def _build_task(table: pa.Table) -> pa.Table:
 
 
 def _dealt_out(vectors: DataFrame, shard_rows: int) -> DataFrame:
-    """Each vector once for each of its nearest centroids, with all of their numbers."""
-    count = vectors.count()
-    shards = -(-count // shard_rows)
-    sample = vectors.select("vector")
-    if shards > 1:
-        sample = sample.sample(min(1.0, SAMPLE_PER_SHARD * shards / count), seed=0)
-        centroids = fit_centroids(_matrix(sample.toArrow().column(0).combine_chunks()), shards)
-    overlap = min(OVERLAP, shards)
+    """Each vector with the numbers of its nearest centroids. Every vector length has centroids of its own."""
+    sized = vectors.withColumn("size", F.size("vector"))
+    large = sized.groupBy("size").agg(F.count("*").alias("rows")).where(F.col("rows") > shard_rows).collect()
+    shards = {r["size"]: -(-r["rows"] // shard_rows) for r in large}
+    centroids = {}
+    if shards:
+        shares = {r["size"]: min(1.0, SAMPLE_PER_SHARD * shards[r["size"]] / r["rows"]) for r in large}
+        sample = sized.sampleBy("size", shares, seed=0).select("vector").toArrow().column(0).combine_chunks()
+        lengths = pc.list_value_length(sample).to_numpy()
+        for size, count in shards.items():
+            centroids[size] = fit_centroids(_matrix(sample.filter(pa.array(lengths == size))), count)
 
     @F.arrow_udf("array<long>")
     def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            if shards <= 1 or not len(column):
-                yield pa.array([[0]] * len(column), pa.list_(pa.int64()))
-                continue
-            order = np.argsort(-(_matrix(column) @ centroids.T), axis=1)[:, :overlap]
-            yield pa.array(order.tolist(), pa.list_(pa.int64()))
+            found = [[0]] * len(column)
+            lengths = pc.list_value_length(column).to_numpy()
+            for size in centroids.keys() & set(lengths.tolist()):
+                at = np.flatnonzero(lengths == size)
+                order = np.argsort(-(_matrix(column.take(pa.array(at))) @ centroids[size].T), axis=1)[:, :OVERLAP]
+                for row, near in zip(at.tolist(), order.tolist(), strict=True):
+                    found[row] = near
+            yield pa.array(found, pa.list_(pa.int64()))
 
     return vectors.withColumn("shards", nearest("vector"))
 
