@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tocweave.llm.embedding_dedup import audit_recall, link_embeddings
-from tocweave.llm.html_text import extract_main_text, kept_blocks, labelled_page, page_features, trained_model
+from tocweave.llm.html_text import (
+    extract_main_text,
+    kept_blocks,
+    labelled_page,
+    page_features,
+    parse_page,
+    trained_model,
+)
 from tocweave.llm.toxicity import score_toxicity
 from tocweave.llm.url_filter import judge_urls
 from tocweave.llm.warc import as_records, read_archives, write_archives
@@ -79,6 +86,11 @@ def test_main_text(spark):
     assert {r.html: r.text for r in got} == pages
 
 
+def test_share_of_like_siblings_counts_all_of_them():
+    rows = page_features(parse_page("<p>a</p>" * 60 + "<div>b</div>" * 20), {})
+    assert rows[1:, 8].tolist() == [0.75] * 60 + [0.25] * 20
+
+
 def test_main_text_model_on_held_out_layouts():
     scores, trees = trained_model()
     wrong = total = 0

@@ -15,7 +15,7 @@ import functools
 import html
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -139,7 +139,7 @@ def page_features(page: Page, scores: dict[str, float]) -> np.ndarray:
     n = len(page.parents)
     own, above, depth = [0.0] * n, [0.0] * n, [0] * n
     chars, links, below = [0] * n, list(page.links), [1] * n
-    children: dict[int, list[int]] = defaultdict(list)
+    children: dict[int, Counter[str]] = defaultdict(Counter)  # tags of each block's children
     for block, text in page.runs:
         chars[block] += len(text)
     direct = list(chars)
@@ -148,18 +148,20 @@ def page_features(page: Page, scores: dict[str, float]) -> np.ndarray:
         parent, words = page.parents[k], [scores.get(w, 0.0) for w in page.words[k]]
         own[k] = min(words) if min(words) < -1 else max(words)
         above[k], depth[k] = min(above[parent], own[parent]), depth[parent] + 1
-        children[parent].append(k)
+        children[parent][page.words[k][0]] += 1
     for k in range(n - 1, 0, -1):
         parent = page.parents[k]
         chars[parent] += chars[k]
         links[parent] += links[k]
         below[parent] += below[k]
+    counts = {parent: tags.total() for parent, tags in children.items()}
     for k in range(n):
-        siblings = children[page.parents[k]] if k else [0]
-        alike = sum(page.words[s][0] == page.words[k][0] for s in siblings[:50])
+        tag = page.words[k][0]
+        count = counts[page.parents[k]] if k else 1
+        alike = children[page.parents[k]][tag] if k else 1
         rows.append((
             own[k], above[k], depth[k], chars[k], direct[k], links[k] / (chars[k] + 1), chars[k] / below[k],
-            len(siblings), alike / min(len(siblings), 50), chars[k] / (chars[0] + 1),
+            count, alike / count, chars[k] / (chars[0] + 1),
         ))
     return np.array(rows, np.float64)
 
