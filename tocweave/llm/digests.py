@@ -31,7 +31,7 @@ FILTER_FEATURES = 160
 HASHES = 5
 # Shared bits up to this part of the way from chance to all count as chance.
 CHANCE = 0.1
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BLOCK = 1 << 18
 
 

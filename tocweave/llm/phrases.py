@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from tocweave.llm.ragged import batch_slices, hash_spans, text_bytes
 from tocweave.llm.storage import saved
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 BITMAP_BITS = 1 << 27
 TILE = 1 << 10
 # A tile is counted by direct address from this many pairs on.
-DENSE_TILE = TILE * TILE // 16
+DENSE_TILE = TILE * TILE // 32
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BLANK = _BREAK | np.isin(np.arange(256), list(b" \t"))

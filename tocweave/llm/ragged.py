@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD_MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
@@ -22,6 +24,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def free_memory() -> None:
+    """Hands memory that is no longer used back to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each would hold on
+    to the most it ever needed, and together they outgrow an executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a text column, each of at most max_bytes unless one row alone is longer."""
     _, offsets = text_bytes(column)
@@ -31,6 +44,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         end = min(max(end, start + 1), len(column))
         yield column.slice(start, end - start)
         start = end
+    free_memory()
 
 
 def batch_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -33,13 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tocweave.llm.ragged import batch_slices, hash_spans, ranges, text_bytes, words_at
+from tocweave.llm.ragged import batch_slices, free_memory, hash_spans, ranges, text_bytes, words_at
 from tocweave.llm.storage import saved
 
 LENGTH = 200
 CHUNK = 1 << 20
 PIECE = 16
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,6 +144,7 @@ def _suffixes(length: int):
 
 def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     """A whole bucket's columns; its size is set by the number of shuffle partitions."""
+    free_memory()
     held = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
     return [np.concatenate(c) for c in zip(*held, strict=True)]
 
