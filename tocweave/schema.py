@@ -77,6 +77,8 @@ FETCH_LOG = StructType(
     ]
 )
 
+REFETCH_LOG = StructType([*FETCH_LOG.fields, StructField("insurer", StringType(), True)])
+
 SCOPE = ["insurer", "reporting_month"]
 
 EDGE_COLUMNS = [

@@ -4,6 +4,7 @@
   source document, position and staging time.
 - `toc_documents`: the fetch log of TOC documents, with response bodies.
 - `toc_manifest`: the (insurer, toc_url) list of documents to load.
+- `toc_refetches`: the fetch log of documents that insurers publish again under the same URL.
 
 Each reader projects the declared columns, so the scan reads only those.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocweave.schema import FETCH_LOG, MANIFEST, STAGED_STRUCTURE
+from tocweave.schema import FETCH_LOG, MANIFEST, REFETCH_LOG, STAGED_STRUCTURE
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
@@ -45,3 +46,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark.read.parquet(table_path(tables_dir, "toc_manifest")), MANIFEST)
+
+
+def refetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _typed(spark.read.parquet(table_path(tables_dir, "toc_refetches")), REFETCH_LOG)

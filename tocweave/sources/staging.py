@@ -86,7 +86,8 @@ def staged_documents(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _publish(spark: SparkSession, hidden: str, shown: str) -> None:
+def publish(spark: SparkSession, hidden: str, shown: str) -> None:
+    """Makes a finished folder visible to readers in one step."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     store = path(hidden).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.rename(path(hidden), path(shown)):
@@ -128,7 +129,7 @@ def stage(
         .json(hidden)
     )
     new.select("insurer", "toc_url").distinct().write.parquet(f"{hidden}/_documents")
-    _publish(spark, hidden, f"{path.rstrip('/')}/run-{run}")
+    publish(spark, hidden, f"{path.rstrip('/')}/run-{run}")
     return new
 
 
