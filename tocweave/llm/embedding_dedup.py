@@ -27,7 +27,8 @@ from tocweave.llm.ragged import ranges
 from tocweave.llm.storage import saved
 from tocweave.operators.graph import component_labels
 
-SHARD_ROWS = 16_000
+SHARD_ROWS = 2_000
+SLICE_ROWS = 4_000
 OVERLAP = 3
 DEGREE = 24
 BEAM = 64
@@ -58,11 +59,14 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 5) -> np.ndarray
 
 
 def pruned_graph(vectors: np.ndarray, degree: int = DEGREE) -> tuple[np.ndarray, np.ndarray]:
-    """(from, to) of a robust-pruned graph, every edge in both directions."""
+    """(from, to) of a robust-pruned graph, with the nearest edges in the other direction too.
+
+    No vector has more than twice `degree` edges, however many others point to it.
+    """
     n = len(vectors)
     near, far = min(2 * degree, n - 1), min(degree, n - 1)
     rng = np.random.default_rng(0)
-    sources, targets = [], []
+    sources, targets, lengths = [], [], []
     for begin in range(0, n, QUERY_BLOCK):
         block = np.arange(begin, min(begin + QUERY_BLOCK, n))
         cosines = vectors[block] @ vectors.T
@@ -73,7 +77,7 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE) -> tuple[np.ndarray,
         order = np.argsort(-own, axis=1)
         found, own = np.take_along_axis(found, order, axis=1), np.take_along_axis(own, order, axis=1)
         held = vectors[found]
-        between = np.einsum("bik,bjk->bij", held, held)
+        between = held @ held.transpose(0, 2, 1)
         open_, kept = own > -2, np.zeros(own.shape, bool)
         for k in range(found.shape[1]):
             take = open_[:, k] & (kept.sum(axis=1) < degree)
@@ -84,8 +88,12 @@ def pruned_graph(vectors: np.ndarray, degree: int = DEGREE) -> tuple[np.ndarray,
         row, column = np.nonzero(kept)
         sources.append(block[row])
         targets.append(found[row, column])
-    source, target = np.concatenate(sources), np.concatenate(targets)
-    return np.concatenate([source, target]), np.concatenate([target, source])
+        lengths.append(own[row, column])
+    source, target, cosine = (np.concatenate(x) for x in (sources, targets, lengths))
+    order = np.lexsort((-cosine, target))
+    first = np.searchsorted(target[order], np.arange(n))
+    nearest = order[np.arange(len(order)) - first[target[order]] < degree]
+    return np.concatenate([source, target[nearest]]), np.concatenate([target, source[nearest]])
 
 
 def range_search(
@@ -200,6 +208,7 @@ def link_embeddings(
     embeddings: DataFrame,
     least: float = 0.93,
     shard_rows: int = SHARD_ROWS,
+    slice_rows: int = SLICE_ROWS,
     id_col: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
@@ -234,7 +243,7 @@ def link_embeddings(
         "embeddings",
     )
     key = ["label", "size", "shard"]
-    sizes = saved(dealt.groupBy(key).agg(F.ceil(F.count("*") / (2 * shard_rows)).alias("slices")), "embeddings")
+    sizes = saved(dealt.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("slices")), "embeddings")
     sliced = dealt.join(sizes, key).withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
 
     built = sliced.groupBy(*key, "slice").applyInArrow(_build_task, "node long, near array<long>")
