@@ -62,6 +62,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Reads any text as HTML; unclosed, stray and cut-off tags do no harm."""
     page, open_, pieces = Page(), [("html", 0)], []
+    places: dict[str, list[int]] = defaultdict(list)  # where in open_ each tag stands
     at, hidden, in_link = 0, 0, 0
 
     def end_run() -> None:
@@ -74,17 +75,16 @@ def parse_page(source: str) -> Page:
         if any(tag not in INLINE for tag, _ in open_[index:]):
             end_run()
         for tag, _ in open_[index:]:
+            places[tag].pop()
             hidden -= tag in HIDDEN
             in_link -= tag == "a"
         del open_[index:]
 
-    def find(tags: set[str] | dict, stop: tuple = ()) -> int:
-        for k in range(len(open_) - 1, 0, -1):
-            if open_[k][0] in tags:
-                return k
-            if open_[k][0] in stop:
-                break
-        return 0
+    def find(tags: set[str], stop: tuple = ()) -> int:
+        """Place of the innermost open element of these tags, or 0 if there is none or a `stop` inside it."""
+        innermost = lambda names: max((places[t][-1] for t in names if places[t]), default=0)
+        found = innermost(tags)
+        return found if found > innermost(stop) else 0
 
     while at < len(source):
         match = MARKUP.search(source, at)
@@ -124,6 +124,7 @@ def parse_page(source: str) -> Page:
             page.words.append((f"<{tag}>", *WORD.findall(names)))
             page.links.append(0)
             block = len(page.parents) - 1
+        places[tag].append(len(open_))
         open_.append((tag, block))
         hidden += tag in HIDDEN
         in_link += tag == "a"

@@ -209,7 +209,7 @@ def _finer(parts, length: int, text: str):
             runs = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
             start, _, count = _unpacked(runs)
-            inside = start + count - 1 + length <= np.diff(offsets)[row]  # not of another text with the same id
+            inside = start + count - 1 + length <= np.diff(offsets)[row]  # not of another text with the same key
             runs, row = runs[inside], row[inside]
             runs, *spans, which = parts(runs, length)
             row = row[which]
@@ -241,11 +241,11 @@ def remove_repeated_text(
     A byte is removed if it lies in a string of `length` bytes that also starts
     anywhere else in the corpus, in the same text or another. Strings are judged
     on the input, as UTF-8, and never cross texts. A NULL or short text loses
-    nothing. Repeated rows count as copies of each other. Ids are integers; rows
-    that share an id but not their text share their removed places too. Columns
+    nothing. Repeated rows count as copies of each other. Rows are told apart by id
+    and text together, so texts that share an id are judged each on its own. Columns
     that already are named removed or kept are replaced. `docs` is read twice.
     """
-    keyed = docs.withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)))
+    keyed = docs.withColumn("_doc", F.xxhash64(id_col, text))
     tokens = "first long, second long, _doc long, run long, settled boolean"
 
     def compared(suffixes: DataFrame) -> DataFrame:

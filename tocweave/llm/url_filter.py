@@ -3,7 +3,8 @@
 A URL is expanded into every host suffix joined with every directory prefix of
 its path. A rule is found by an equality join on a short prefix of the
 expression's SHA-256 digest and confirmed by the full digest, so the work per
-URL does not depend on the number of rules. All steps are built-in Spark
+URL does not depend on the number of rules. URLs with the same host and path are
+looked up once. All steps are built-in Spark
 functions.
 """
 
@@ -76,7 +77,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
 
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = host_and_path(F.col(url))
-    parsed = urls.select(*kept, host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("_row"))
+    parsed = urls.select(*kept, host.alias("host"), path.alias("path"))
     expressions = F.flatten(
         F.transform(
             _host_suffixes(F.col("host"), most[0] or 1),
@@ -84,7 +85,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
         )
     )
     looked_up = (
-        parsed.select("_row", "path", F.posexplode(expressions).alias("_place", "_expression"))
+        parsed.select("host", "path")
+        .distinct()
+        .select("host", "path", F.explode(expressions).alias("_expression"))
         .withColumn("_expression", F.sha2("_expression", 256))
         .withColumn("_short", F.substring("_expression", 1, PREFIX_HEX_DIGITS))
     )
@@ -100,12 +103,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
         F.concat("_rule_host", "_rule_path").alias("rule"),
         F.col("_rule_verdict").alias("verdict"),
     )
-    best = looked_up.join(keyed, fits).groupBy("_row").agg(F.max(order).alias("_best"))
+    best = looked_up.join(keyed, fits).groupBy("host", "path").agg(F.max(order).alias("_best"))
     return (
-        parsed.join(best, "_row", "left")
+        parsed.join(best, ["host", "path"], "left")
+        .select(*kept, "host", "path", "_best")
         .withColumn("rule", F.col("_best.rule"))
         .withColumn("verdict", F.coalesce("_best.verdict", F.lit(default)))
-        .drop("_row", "_best")
+        .drop("_best")
     )
 
 

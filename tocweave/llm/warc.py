@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -50,7 +51,7 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_length long, payload binary"
-LISTING = "_archives.json"
+LISTING = re.compile(r"/_archives-[0-9a-f]+\.json$")
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,6 +78,24 @@ def record_bytes(row: dict) -> bytes:
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
+class _Unpacked(io.RawIOBase):
+    """The bytes of a gzip file, up to the place where it is cut short or damaged."""
+
+    def __init__(self, packed: io.BufferedIOBase):
+        self.file = gzip.GzipFile(fileobj=packed)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        try:
+            part = self.file.read1(len(buffer))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            part = b""
+        buffer[: len(part)] = part
+        return len(part)
+
+
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     """Lower-cased names and values up to the empty line."""
     found: dict[str, str] = {}
@@ -86,16 +105,23 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
-def _skip(stream: io.BufferedIOBase, size: int) -> None:
-    while size > 0 and (part := stream.read(min(size, 1 << 20))):
+def _take(stream: io.BufferedIOBase, size: int, keep: bool = True) -> bytes | None:
+    """The next bytes, or None after skipping them; EOFError if the stream ends before."""
+    parts = []
+    while size > 0:
+        if not (part := stream.read(min(size, 1 << 20))):
+            raise EOFError("the archive is cut short")
         size -= len(part)
+        if keep:
+            parts.append(part)
+    return b"".join(parts) if keep else None
 
 
 def read_records(stream: io.BufferedIOBase, wanted: Iterable[Filter], payload: bool) -> Iterator[dict]:
     """The records of one uncompressed stream that pass all filters.
 
-    An archive that is cut short ends with its last whole header; anything between
-    records is passed over.
+    Raises EOFError at a record that is cut short. Anything between records is passed
+    over.
     """
     names = {c: h.lower() for c, h in HEADERS.items()}
     while line := stream.readline():
@@ -105,25 +131,33 @@ def read_records(stream: io.BufferedIOBase, wanted: Iterable[Filter], payload: b
         size = int(headers.get("content-length", 0))
         row = {column: headers.get(header) for column, header in names.items()}
         if not all(_passes(f, row) for f in wanted):
-            _skip(stream, size)
+            _take(stream, size, keep=False)
             continue
         length = size
         if headers.get("content-type", "").startswith("application/http") and size:
-            block = io.BytesIO(stream.read(size)) if size < 1 << 16 or payload else None
+            block = io.BytesIO(_take(stream, size)) if size < 1 << 16 or payload else None
             before = stream.tell() if block is None else 0
             http = _headers(block or stream)
             used = (block or stream).tell() - before
             length = size - used
+            body = block.read() if block else _take(stream, length, keep=False)
             if row["record_type"] == "revisit":
                 length = int(http.get("content-length", length))
-            body = block.read() if block else _skip(stream, size - used)
         else:
-            body = stream.read(size) if payload else _skip(stream, size)
+            body = _take(stream, size, keep=payload)
         row["payload_length"] = length
         row["payload"] = None if row["record_type"] == "revisit" else body
         yield row
 
 
+def _next_whole(records: Iterator[dict]) -> dict | None:
+    """The next record; None at the end of the archive, also where a record is cut short."""
+    try:
+        return next(records, None)
+    except EOFError:
+        return None
+
+
 def _passes(wanted: Filter, row: dict) -> bool:
     value = row[wanted.attribute[0]]
     if isinstance(wanted, IsNotNull):
@@ -151,7 +185,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Archives]:
         store, path = _open_store(self.path)
         files = {f.path: f.size for f in store.get_file_info(fs.FileSelector(path, recursive=True)) if f.is_file}
-        listings = [f for f in files if f.endswith("/" + LISTING)]
+        listings = [f for f in files if LISTING.search(f)]
         archives = {f: n for f, n in files.items() if f.endswith((".warc", ".warc.gz"))}
         if listings:  # only what a finished write has committed
             written = [f"{x.rpartition('/')[0]}/{name}" for x in listings for name in json.loads(store.open_input_stream(x).read())]
@@ -173,8 +207,9 @@ class WarcReader(DataSourceReader):
         rows, held = [], 0
         for path in partition.paths if partition else ():
             with store.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, 1 << 20)
-                for row in read_records(stream, self.filters, "payload" in names):
+                stream = io.BufferedReader(_Unpacked(raw) if path.endswith(".gz") else raw, 1 << 20)
+                records = read_records(stream, self.filters, "payload" in names)
+                while (row := _next_whole(records)) is not None:
                     rows.append({c: row[c] for c in names})
                     held += 200 + len(row["payload"] or b"" if "payload" in names else b"")
                     if held > BATCH_BYTES:
@@ -212,7 +247,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, path = _open_store(self.path)
         store.create_dir(path, recursive=True)
-        with store.open_output_stream(f"{path}/{LISTING}") as out:
+        with store.open_output_stream(f"{path}/_archives-{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([m.name for m in messages if m and m.name]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
@@ -235,9 +270,9 @@ class WarcDataSource(DataSource):
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes records with the columns of SCHEMA, any of which may be missing but record_type, to a new folder.
+    """Writes records with the columns of SCHEMA, any of which may be missing but record_type.
 
-    A NULL payload is empty, a NULL header is left out. Header values keep their
+    Records that the folder holds already stay. A NULL payload is empty, a NULL header is left out. Header values keep their
     line breaks percent-encoded. Other columns are not written.
     """
     records.sparkSession.dataSource.register(WarcDataSource)
@@ -248,6 +283,7 @@ def write_archives(records: DataFrame, path: str) -> None:
 def read_archives(spark: SparkSession, path: str, columns: str = SCHEMA) -> DataFrame:
     """The records of all archives under a folder; leave payload out of `columns` to skip payloads.
 
+    An archive that is cut short or damaged gives its whole records up to that place.
     Turns on Spark's filter pushdown for Python data sources in this session.
     """
     spark.dataSource.register(WarcDataSource)
@@ -296,7 +332,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     write_archives(as_records(spark.read.parquet(f"{tables_dir}/pages.parquet"), "2024-01-01T00:00:00Z"), path)
     records = read_archives(spark, path)
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     stored = F.col("record_type") == "response"
     return records.select(
         page("record_id").alias("page_id"),
