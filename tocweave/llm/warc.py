@@ -96,13 +96,17 @@ class _Unpacked(io.RawIOBase):
         return len(part)
 
 
-def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Lower-cased names and values up to the empty line."""
+def _headers(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
+    """Lower-cased names and values up to the empty line, and how many bytes they took."""
     found: dict[str, str] = {}
-    while line := stream.readline().rstrip(b"\r\n"):
+    used = 0
+    while line := stream.readline():
+        used += len(line)
+        if not (line := line.rstrip(b"\r\n")):
+            break
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
-    return found
+    return found, used
 
 
 def _take(stream: io.BufferedIOBase, size: int, keep: bool = True) -> bytes | None:
@@ -127,7 +131,7 @@ def read_records(stream: io.BufferedIOBase, wanted: Iterable[Filter], payload: b
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
-        headers = _headers(stream)
+        headers, _ = _headers(stream)
         size = int(headers.get("content-length", 0))
         row = {column: headers.get(header) for column, header in names.items()}
         if not all(_passes(f, row) for f in wanted):
@@ -136,9 +140,7 @@ def read_records(stream: io.BufferedIOBase, wanted: Iterable[Filter], payload: b
         length = size
         if headers.get("content-type", "").startswith("application/http") and size:
             block = io.BytesIO(_take(stream, size)) if size < 1 << 16 or payload else None
-            before = stream.tell() if block is None else 0
-            http = _headers(block or stream)
-            used = (block or stream).tell() - before
+            http, used = _headers(block or stream)
             length = size - used
             body = block.read() if block else _take(stream, length, keep=False)
             if row["record_type"] == "revisit":
