@@ -87,8 +87,7 @@ def test_packing_covers_every_token_once_without_padding(docs, library):
         assert end <= 256 and end & (end - 1) == 0
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
-def test_benchmark_passages(spark, block_bytes):
+def test_benchmark_passages(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(30)]
     items = [(k, " ".join(rng.choices(words, k=n))) for k, n in enumerate([12, 10, 30, 15, 3, 1])]
@@ -98,7 +97,7 @@ def test_benchmark_passages(spark, block_bytes):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     split = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (t or "").lower())
-    for row in find_benchmark_passages(docs, benchmark, block_bytes=block_bytes).collect():
+    for row in find_benchmark_passages(docs, benchmark).collect():
         own, hit, found = split(row.text), set(), set()
         for k, item in items:
             size = min(10, len(item := split(item)))

@@ -5,27 +5,27 @@ kept. Two texts that share a span of `window` words therefore share at least one
 kept k-gram, and only around those is a document compared word by word. An item
 shorter than `window` words is looked up as a whole.
 
-The benchmark is the small side. It is sent to the tasks in blocks of bounded
-size, each block in a pass of its own over the documents, so neither the driver
-nor a task ever holds more than one block.
+Documents and benchmark meet in a Spark join on hashes of word windows, so either may
+be large. A bitmap of the benchmark's hashes, of fixed size, lets tasks leave out the
+windows that no item has; few others are ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tocweave.llm.ragged import hash_spans, ranges, slices, text_bytes
+from tocweave.llm.bitmap import HashBitmap, bitmap_of
+from tocweave.llm.ragged import hash_spans, slices, text_bytes
+from tocweave.llm.storage import saved
 
 WINDOW = 10
 GRAM = 5
-BLOCK_BYTES = 32 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Lower-cased byte at each byte; 0 where the byte separates words.
 _FOLDED = np.array(
@@ -77,138 +77,96 @@ def winnow(grams: np.ndarray, span: int) -> np.ndarray:
     return np.unique(best)
 
 
-@dataclass
-class BenchmarkBlock:
-    """Fingerprints and windows of some benchmark items, as sorted arrays."""
-
-    prints: np.ndarray
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by words: hashes, first entry, items
-
-
-def index_block(ids: list, texts: list[str | None], window: int = WINDOW, gram: int = GRAM) -> BenchmarkBlock:
-    """Indexes benchmark items; an item without words matches nothing."""
-    words, offsets = word_hashes(pa.array(texts, pa.string()))
-    prints, entries = [], {}
-    for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-        size = min(window, b - a)
-        if not size:
-            continue
-        found = gram_hashes(words[a:b], size)
-        entries.setdefault(size, []).append((found, np.full(len(found), k)))
-        if size == window:
-            grams = gram_hashes(words[a:b], gram)
-            prints.append(grams[winnow(grams, window - gram + 1)])
-    windows = {}
-    for size, parts in entries.items():
-        pairs = np.unique(np.rec.fromarrays([np.concatenate(p) for p in zip(*parts, strict=True)], names="hash,item"))
-        hashes, first = np.unique(pairs["hash"], return_index=True)
-        windows[size] = hashes, np.append(first, len(pairs)), pairs["item"]
-    return BenchmarkBlock(np.unique(np.concatenate(prints)) if prints else np.empty(0, np.uint64), windows)
-
-
-def _members(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Index of each value in the sorted array `known`, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, -1)
-
-
-def _candidates(words: np.ndarray, offsets: np.ndarray, block: BenchmarkBlock, size: int, window: int, gram: int):
-    """Places where a window of `size` words may start."""
+def _item_hashes(window: int, gram: int):
+    """Hashes of every item's windows, and of the k-grams that winnowing keeps of it (size 0)."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("item")
+            words, offsets = word_hashes(batch.column("text"))
+            for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+                if not (size := min(window, b - a)):
+                    continue
+                found = [(size, gram_hashes(words[a:b], size))]
+                if size == window:
+                    grams = gram_hashes(words[a:b], gram)
+                    found.append((0, grams[winnow(grams, window - gram + 1)]))
+                for kind, values in found:
+                    values = np.unique(values).view(np.int64)
+                    item = names.take(pa.array(np.full(len(values), k)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(values), kind, np.int32)), pa.array(values), item], ["size", "hash", "item"]
+                    )
+
+    return hashes
+
+
+def _places(words: np.ndarray, known: HashBitmap, size: int, window: int, gram: int) -> np.ndarray:
+    """Where a window of `size` words may start that an item has too."""
     if size < window:
         return np.arange(max(len(words) - size + 1, 0))
     grams = gram_hashes(words, gram)
     kept = winnow(grams, window - gram + 1)
-    hits = kept[_members(grams[kept], block.prints) >= 0]
-    reach = window - gram
-    around = np.unique((hits[:, None] - np.arange(reach + 1)).ravel())
+    hits = kept[known.holds(grams[kept])]
+    around = np.unique((hits[:, None] - np.arange(window - gram + 1)).ravel())
     return around[(around >= 0) & (around + size <= len(words))]
 
 
-def _hits(column: pa.Array, block: BenchmarkBlock, window: int, gram: int):
-    """(words per text, text and word span of each hit, (text, item) pairs)."""
-    words, offsets = word_hashes(column)
-    spans, found = [], []
-    for size, (hashes, first, items) in block.windows.items():
-        at = _candidates(words, offsets, block, size, window, gram)
-        row = np.searchsorted(offsets, at, "right") - 1
-        inside = at + size <= offsets[row + 1]
-        at, row = at[inside], row[inside]
-        exact = np.zeros(len(at), np.uint64)
-        for k in range(size):
-            exact = exact * _BASE + words[at + k]
-            exact ^= exact >> np.uint64(31)
-        known = _members(exact, hashes)
-        at, row, known = at[known >= 0], row[known >= 0], known[known >= 0]
-        spans.append(np.stack([row, at - offsets[row], at - offsets[row] + size], axis=1))
-        counts = first[known + 1] - first[known]
-        found.append(np.stack([np.repeat(row, counts), items[ranges(first[known], counts)]], axis=1))
-    empty = [np.empty((0, 3), np.int64)], [np.empty((0, 2), np.int64)]
-    return (
-        np.diff(offsets),
-        np.unique(np.concatenate(spans or empty[0]), axis=0),
-        np.unique(np.concatenate(found or empty[1]), axis=0),
-    )
-
-
-def _merged(spans: np.ndarray) -> list[dict]:
-    runs: list[dict] = []
-    for a, b in spans.tolist():
-        if runs and a <= runs[-1]["end"]:
-            runs[-1]["end"] = max(runs[-1]["end"], b)
-        else:
-            runs.append({"start": a, "end": b})
-    return runs
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The benchmark's rows in lists of at most block_bytes of text, or one longer item."""
-    held, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator(prefetchPartitions=False):
-        more = len(row.text.encode()) if row.text else 0
-        if held and size + more > block_bytes:
-            yield held
-            held, size = [], 0
-        held.append(row)
-        size += more
-    yield held
-
-
-def _passages_udf(index: Broadcast, window: int, gram: int):
-    """Finds the passages of one broadcast block in a column of texts."""
-
-    @F.arrow_udf("struct<n_words: long, hits: array<struct<start: long, end: long>>, items: array<string>>")
-    def passages(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names, known = index.value
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for column in columns:
-            n_words, hits, items = [np.zeros(0, np.int64)], [], []
-            for part in slices(column):
-                words, spans, pairs = _hits(part, known, window, gram)
-                n_words.append(words)
-                hits += [[]] * len(part)
-                items += [[]] * len(part)
-                for row in np.unique(spans[:, 0]).tolist():
-                    at = row - len(part)
-                    hits[at] = _merged(spans[spans[:, 0] == row, 1:])
-                    of_row = {names[k] for k in pairs[pairs[:, 0] == row, 1].tolist()}
-                    items[at] = sorted(of_row - {None})
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(n_words)), pa.array(hits, kind), pa.array(items, pa.list_(pa.string()))],
-                ["n_words", "hits", "items"],
-            )
-
-    return passages
+def _shared_windows(known: HashBitmap, sizes: list[int], window: int, gram: int):
+    """The windows of (key, check, text) rows that the benchmark's bitmap holds."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = 0
+            for part in slices(batch.column("text")):
+                words, offsets = word_hashes(part)
+                for size in sizes:
+                    at = _places(words, known, size, window, gram)
+                    row = np.searchsorted(offsets, at, "right") - 1
+                    inside = at + size <= offsets[row + 1]
+                    at, row = at[inside], row[inside]
+                    exact = np.zeros(len(at), np.uint64)
+                    for k in range(size):
+                        exact = exact * _BASE + words[at + k]
+                        exact ^= exact >> np.uint64(31)
+                    held = known.holds(exact)
+                    at, row, exact = at[held], row[held], exact[held]
+                    keys = batch.slice(begin).select(["key", "check"]).take(pa.array(row))
+                    start = pa.array((at - offsets[row]).astype(np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [*keys.columns, pa.array(np.full(len(at), size, np.int32)), pa.array(exact.view(np.int64)), start],
+                        ["key", "check", "size", "hash", "start"],
+                    )
+                begin += len(part)
+
+    return windows
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
+def _merged(column: pa.Array) -> pa.Array:
+    """Overlapping or touching spans of each row merged into one each."""
+    merged = []
+    for spans in column.to_pylist():
+        runs: list[dict] = []
+        for span in sorted(spans or (), key=lambda s: s["start"]):
+            if runs and span["start"] <= runs[-1]["end"]:
+                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+            else:
+                runs.append(span)
+        merged.append(runs)
+    return pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+
+
+@F.arrow_udf(LongType())
+def count_words(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Words of each text; none in a NULL text."""
+    for column in columns:
+        counts = [np.diff(word_hashes(part, most_bytes=1)[1]) for part in slices(column)]
+        yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
 
 def find_benchmark_passages(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = WINDOW,
-    gram: int = GRAM,
-    block_bytes: int = BLOCK_BYTES,
-    text: str = "text",
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM, text: str = "text"
 ) -> DataFrame:
     """Adds n_words, hits (array of word spans start to end) and items (array of item ids) to every document.
 
@@ -217,46 +175,43 @@ def find_benchmark_passages(
     of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
     Items without words, and items with a NULL id among `items`, are left out; a
     NULL document text has no words. Columns that already have one of the three
-    names are replaced. Word sequences are compared by 64-bit hashes.
+    names are replaced. Word sequences are compared by 64-bit hashes, and documents
+    with the same text are judged once. `docs` is read twice.
     """
-    spark = docs.sparkSession
-    found = docs
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        ids = [r.item_id for r in block]
-        index = spark.sparkContext.broadcast((ids, index_block(ids, [r.text for r in block], window, gram)))
-
-        new = _passages_udf(index, window, gram)(F.col(text))
-        if not number:
-            found = found.withColumn("_passages", new)
-            continue
-        # Later blocks add their hits to those of the blocks before.
-        found = found.withColumn("_more", new).withColumn(
-            "_passages",
-            F.struct(
-                F.col("_more.n_words").alias("n_words"),
-                _union_spans(F.concat("_passages.hits", "_more.hits")).alias("hits"),
-                F.array_distinct(F.concat("_passages.items", "_more.items")).alias("items"),
-            ),
+    hashes = saved(
+        benchmark.select(F.col("item_id").cast("string").alias("item"), "text").mapInArrow(
+            _item_hashes(window, gram), "size int, hash long, item string"
+        ),
+        "benchmark",
+    )
+    sizes = [r[0] for r in hashes.where("size > 0").select("size").distinct().collect()]
+    key = {"key": F.xxhash64(text), "check": F.hash(text)}
+    shared = docs.select(*[c.alias(name) for name, c in key.items()], F.col(text).alias("text")).mapInArrow(
+        _shared_windows(bitmap_of(hashes), sizes, window, gram), "key long, check int, size int, hash long, start long"
+    )
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    found = saved(
+        shared.join(hashes, ["size", "hash"])
+        .groupBy(F.col("key").alias("_key"), F.col("check").alias("_check"))
+        .agg(F.collect_set(span).alias("_spans"), F.sort_array(F.collect_set("item")).alias("_items"))
+        .withColumn("_spans", _merged("_spans")),
+        "benchmark",
+    )
+    keyed = docs.withColumns({f"_{name}": c for name, c in key.items()})
+    none = F.array()
+    return (
+        keyed.join(found, ["_key", "_check"], "left")
+        .withColumns(
+            {
+                "n_words": count_words(text),
+                "hits": F.coalesce("_spans", none.cast(found.schema["_spans"].dataType)),
+                "items": F.coalesce("_items", none.cast("array<string>")),
+            }
         )
-    return found.withColumns({c: F.col(f"_passages.{c}") for c in ("n_words", "hits", "items")}).drop(
-        "_passages", "_more"
+        .drop("_key", "_check", "_spans", "_items")
     )
 
 
-def _union_spans(spans: Column) -> Column:
-    """Overlapping or touching spans of an array merged into one each."""
-
-    def add(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        before = F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0)))
-        joined = F.concat(before, F.array(longer))
-        return F.when(span["start"] <= last["end"], joined).otherwise(F.concat(runs, F.array(span)))
-
-    kind = "array<struct<start: long, end: long>>"
-    return F.aggregate(F.array_sort(spans), F.array().cast(kind), add)
-
-
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats passages of the benchmark, and of which items."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

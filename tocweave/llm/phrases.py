@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tocweave.llm.bitmap import HashBitmap, bitmap_of
 from tocweave.llm.ragged import batch_slices, hash_spans, text_bytes
 from tocweave.llm.storage import saved
 
 SLICE_BYTES = 4 << 20
-BITMAP_BITS = 1 << 27
 TILE = 1 << 10
 # A tile is counted by direct address from this many pairs on.
 DENSE_TILE = TILE * TILE // 32
@@ -86,17 +86,6 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
-class PhraseBitmap:
-    """Which phrases of one length may be frequent. Never wrong about a frequent one."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes % np.uint64(BITMAP_BITS)
-        return self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
 def phrase_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of the `size` words from each place on; shorter than the words by size - 1."""
     n = max(len(word_hashes) - size + 1, 0)
@@ -112,7 +101,7 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return hash_spans(data, offsets[:-1], np.diff(offsets))
 
 
-def count_phrases(texts: pa.Array, size: int, frequent: PhraseBitmap | None) -> tuple[pa.Array, np.ndarray]:
+def count_phrases(texts: pa.Array, size: int, frequent: HashBitmap | None) -> tuple[pa.Array, np.ndarray]:
     """(phrase, count) of the phrases of `size` words whose two shorter parts may be frequent."""
     words, joined = words_of(texts)
     encoded = words.dictionary_encode()
@@ -140,24 +129,18 @@ def count_phrases(texts: pa.Array, size: int, frequent: PhraseBitmap | None) ->
     return phrases, counts
 
 
-def _frequent_bitmap(phrases: DataFrame, size: int) -> PhraseBitmap:
-    """The bitmap of a table of phrases, united from the 64-bit words that tasks set."""
+def _frequent_bitmap(phrases: DataFrame, size: int) -> HashBitmap:
+    """The bitmap of a table of phrases of one length."""
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, _ = words_of(batch.column(0))
-            at = phrase_hashes(_word_hashes(words), size)[::size] % np.uint64(BITMAP_BITS)
-            bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"cell": (at >> np.uint64(6)).view(np.int64), "bits": bits})
+            yield pa.RecordBatch.from_pydict({"hash": phrase_hashes(_word_hashes(words), size)[::size].view(np.int64)})
 
-    found = phrases.select("phrase").mapInArrow(cells, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits"))
-    cell, bits = (c.to_numpy() for c in found.toArrow().columns)
-    out = np.zeros(BITMAP_BITS // 64, np.int64)
-    out[cell] = bits
-    return PhraseBitmap(out.view(np.uint8))
+    return bitmap_of(phrases.select("phrase").mapInArrow(hashes, "hash long"))
 
 
-def _counted(texts: DataFrame, size: int, frequent: PhraseBitmap | None) -> DataFrame:
+def _counted(texts: DataFrame, size: int, frequent: HashBitmap | None) -> DataFrame:
     """(lang, phrase, f) of phrases of one length over all texts."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
