@@ -20,10 +20,21 @@ from tocweave.llm.token_counts import default_tokenizer
 from tocweave.llm.toxicity import known_labels, score_toxicity
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but doc_id and text in one, where no column that an operator adds can clash."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True), *others).alias("_others"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the documents as they were."""
+    return rows.select(*[c if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the classifier chain finds toxic. Documents without words stay."""
-    scored = score_toxicity(docs, known_labels(spark, tables_dir), ["poor", "toxic"])
-    return scored.where("NOT toxic").select(docs.columns)
+    scored = score_toxicity(_set_aside(docs), known_labels(spark, tables_dir), ["poor", "toxic"])
+    return _restored(scored.where("NOT toxic"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows are told apart by a key of their own, so a repeated row is a copy like
     any other. A row with a NULL doc_id is kept only if its whole group has none.
     """
-    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "near-duplicates")
+    rows = saved(_set_aside(docs).withColumn("row_key", F.monotonically_increasing_id()), "near-duplicates")
     groups = simhash_groups(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
     kept = saved(groups.groupBy("component_id").agg(first).select("row_key"), "near-duplicates")
     others = saved(rows.select("row_key").join(kept, "row_key", "left_anti"), "near-duplicates")
-    return rows.join(others, "row_key", "left_anti").select(docs.columns)
+    return _restored(rows.join(others, "row_key", "left_anti"), docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,14 +58,15 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     n_chars counted anew; a NULL text stays NULL.
     """
     text = F.when(F.col("text").isNotNull(), decoded(F.col("kept")))
-    cut = remove_repeated_text(docs).withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(docs.columns)
+    cut = _restored(remove_repeated_text(_set_aside(docs)).withColumn("text", text), docs.columns)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that share ten consecutive words, or a whole shorter item, with the benchmark."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark).where(F.size("hits") == 0).select(docs.columns)
+    found = find_benchmark_passages(_set_aside(docs), benchmark)
+    return _restored(found.where(F.size("hits") == 0), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
