@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocweave.llm.decontamination import word_hashes
-from tocweave.llm.ragged import slices
+from tocweave.llm.ragged import free_memory, slices
 
 MAX_LABELLED = 4096
+# Longer texts are not fitted on, so the driver never holds more than MAX_LABELLED times this.
+MAX_LABELLED_BYTES = 64 << 10
 FOLDS = 3
 FEATURE_BITS = 18
 FEATURES = 256
@@ -83,8 +85,12 @@ def fit_model(rows: np.ndarray, found: np.ndarray, truth: np.ndarray, earlier: n
 
 def fit_chain(texts: pa.Array, truths: list[np.ndarray], folds: int = FOLDS) -> list[LinearModel]:
     """One model per category, in order; truths[k] holds category k of every text."""
-    rows, found = _features(texts)
-    pairs = np.unique(rows << FEATURE_BITS | found)
+    parts, begin = [], 0
+    for part in slices(texts):
+        rows, found = _features(part)
+        parts.append(np.unique(rows + begin << FEATURE_BITS | found))
+        begin += len(part)
+    pairs = np.concatenate(parts)
     rows, found = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
     fold = np.random.default_rng(0).integers(0, folds, len(texts))
     earlier, models = np.zeros((len(texts), 0)), []
@@ -111,7 +117,8 @@ def labelled_texts(
         .limit(max_rows)
     )
     # At most max_rows short rows, so the documents need no shuffle.
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_LABELLED_BYTES
+    table = docs.select("doc_id", "text").where(short).join(F.broadcast(chosen), "doc_id").toArrow()
     texts = table.column("text").combine_chunks()
     return texts, [table.column(f"_{k}").to_numpy() for k in range(len(categories))]
 
@@ -127,13 +134,15 @@ def score_toxicity(
 
     `labels` has doc_id and a 0/1 column per category; the last category decides
     whether a document is toxic, from probability `least` on. Models are fitted on
-    at most max_rows labelled documents, and every whole text is scored. Rows with
-    a NULL label are not used for fitting. Without any labelled document every
+    at most max_rows labelled documents of at most MAX_LABELLED_BYTES, and every whole
+    text is scored. Rows with a NULL label are not used for fitting. Without any labelled document every
     score is 0. A NULL text has no words. Columns named scores or toxic are
     replaced.
     """
     texts, truths = labelled_texts(docs, labels, categories, max_rows)
     models = fit_chain(texts, truths) if len(texts) else []
+    del texts, truths
+    free_memory()
 
     @F.arrow_udf("array<double>")
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
