@@ -82,9 +82,15 @@ def parse_page(source: str) -> Page:
 
     def find(tags: set[str], stop: tuple = ()) -> int:
         """Place of the innermost open element of these tags, or 0 if there is none or a `stop` inside it."""
-        innermost = lambda names: max((places[t][-1] for t in names if places[t]), default=0)
-        found = innermost(tags)
-        return found if found > innermost(stop) else 0
+        found = 0
+        for tag in tags:
+            if (at := places[tag]) and at[-1] > found:
+                found = at[-1]
+        if found:
+            for tag in stop:
+                if (at := places[tag]) and at[-1] > found:
+                    return 0
+        return found
 
     while at < len(source):
         match = MARKUP.search(source, at)
