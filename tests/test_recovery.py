@@ -56,6 +56,9 @@ def test_interrupted_staging_is_repeated_whole(spark):
     staging.stage(spark, docs.unionByName(spark.createDataFrame([structure("b", 1)], STAGED_STRUCTURE)), path)
     got = staging.read_staged(spark, path).select("toc_url", "structure_no").collect()
     assert len(got) == len(set(got)) == 4
+    # The Parquet copy shows the same finished runs.
+    copied = staging.read_columns(spark, path)
+    assert sorted(copied.collect()) == sorted(staging.valid_structures(staging.read_staged(spark, path)).collect())
 
 
 def test_backfill_empties_scopes_that_lost_their_rows(spark):
@@ -104,6 +107,7 @@ def test_months_load_after_earlier_ones_were_retired(spark):
     load(spark, root, [february])
     assert [tuple(r)[4:] for r in loading._retire_completed(spark, root).collect()] == [(True, True)]
     assert staging.valid_structures(staging.read_staged(spark, f"{root}/staging")).count() == 0
+    assert staging.read_columns(spark, f"{root}/staging").count() == 0
     statuses = load(spark, root, [february, fetched(2, "02", ["NY_a.json"]), fetched(3, "03", ["NY_a.json"])])
     assert sorted(statuses.values()) == ["loaded", "retired", "retired"]
     for kind, table in loading.read_tables(spark, root).items():

@@ -121,7 +121,7 @@ def run_etl(
         _stream_tables(spark, root, processed_at, state, plan_text)
     else:
         tables = f"{_load_dir(spark, root)}/tables"
-        staged = S.valid_structures(S.read_staged(spark, f"{root}/staging"))
+        staged = S.read_columns(spark, f"{root}/staging")
         index = E.file_index(staged, processed_at)
         plans = E.plan_table(E.plan_file_edges(staged))
         write_table(index, f"{tables}/index", "network_file_name", "replace_scopes")
@@ -178,7 +178,7 @@ def _finish(queries: list[StreamingQuery]) -> None:
 def _stream_tables(spark: SparkSession, root: str, processed_at: datetime, state: str, plan_text: str) -> None:
     """Brings the tables up to date with the staging area, with one query and checkpoint per table."""
     load = _load_dir(spark, root)
-    stream = J.structure_stream(spark, f"{root}/staging", fmt="json")
+    stream = S.read_columns(spark, f"{root}/staging", streaming=True)
     queries = J.incremental_load(stream, f"{load}/tables", f"{load}/checkpoints", processed_at)
     queries.append(
         J.file_plan_join(stream, f"{load}/tables/result", f"{load}/checkpoints/result", state, plan_text)
@@ -386,7 +386,7 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
     that called this are touched.
     """
     staging = f"{root}/staging"
-    staged = S.valid_structures(S.read_staged(spark, staging))
+    staged = S.read_columns(spark, staging)
     want_index = E.file_index(staged, datetime(1970, 1, 1)).groupBy(*SCOPE).agg(
         F.count(F.lit(1)).alias("want_index")
     )
@@ -411,9 +411,9 @@ def _retire_completed(spark: SparkSession, root: str) -> DataFrame:
     files = _Files(spark)
     left = 0
     removed = set()
+    runs = [f"{staging}/{run}" for run in files.children(staging)]
     insurers = [
-        f"{staging}/{run}/{i}" for run in files.children(staging) for i in files.children(f"{staging}/{run}")
-        if "=" in i
+        f"{area}/{i}" for run in runs for area in (run, f"{run}/_columns") for i in files.children(area) if "=" in i
     ]
     for ins_dir in insurers:
         for month_dir in files.children(ins_dir):

@@ -4,8 +4,11 @@ Layout: `<root>/run-<id>/scope_insurer=<i>/scope_month=<MM-YYYY>/part-*.json`.
 The two folder columns are copies of insurer and reporting_month, so every JSON
 record still holds all seven structure columns. A run writes to a folder that
 readers skip and renames it once everything is in it, with a small table of the
-run's documents (`_documents`). A run that dies halfway leaves nothing visible,
-and a rerun stages its documents whole.
+run's documents (`_documents`) and a Parquet copy of its rows (`_columns`, in the
+same scope folders). A run that dies halfway leaves nothing visible, and a rerun
+stages its documents whole. The JSON files are for whoever reads documents; jobs of
+this library that read a staging area they wrote take the Parquet copy, so that
+nothing is parsed again and only the fields in use are read.
 
 Staged files are read with the declared schema, never inferred. A line may be
 one JSON record (JSON Lines) or a JSON array of records (the one-line array
@@ -25,10 +28,11 @@ from pyspark.sql.utils import AnalysisException
 
 from tocweave.functions import names
 from tocweave.schema import STAGED_FIELDS, STAGED_STRUCTURE
-from tocweave.session import cut_lineage
 from tocweave.sources.tables import is_missing_path
 
 CORRUPT = "_corrupt_record"
+# So many neighbouring files of a document are written by one task.
+BLOCK_FILES = 16
 # Microsecond timestamps in UTC, so staged_at round-trips exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 STAGED_WITH_CORRUPT = StructType(
@@ -60,6 +64,12 @@ def read_staged(spark: SparkSession, path: str, streaming: bool = False) -> Data
     return df.select(*STAGED_FIELDS, CORRUPT)
 
 
+def read_columns(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The rows that `stage` landed, from the Parquet copy of every finished run."""
+    reader = (spark.readStream if streaming else spark.read).schema(STAGED_STRUCTURE)
+    return reader.option("recursiveFileLookup", "true").parquet(f"{path}/run-*/_columns")
+
+
 def valid_structures(staged: DataFrame) -> DataFrame:
     """Staged rows without the records that do not parse; `corrupt_records` shows those."""
     # Spark refuses a scan that needs only the text of corrupt records, as count() would;
@@ -107,30 +117,33 @@ def stage(
     the rows that were newly staged. Small files suit a trickle of documents;
     bulk loads should pass a much larger records_per_file.
     """
-    # Materialized first, so that `new` keeps meaning "not staged before this
-    # run" after the write below adds to the folder.
-    done = cut_lineage(staged_documents(spark, path))
-    new = structures.join(done, ["insurer", "toc_url"], "left_anti")
+    new = structures.join(staged_documents(spark, path), ["insurer", "toc_url"], "left_anti")
     out = new.select(*STAGED_FIELDS).withColumn("scope_insurer", F.col("insurer")).withColumn(
         "scope_month", names.reporting_month(names.index_file_name("toc_url"))
     )
-    # Rebalanced first: a document that holds a large share of the rows is
-    # spread over many writing tasks instead of one.
+    scope = ["scope_insurer", "scope_month"]
     run = uuid.uuid4().hex
-    hidden = f"{path.rstrip('/')}/_run-{run}"
+    hidden, shown = f"{path.rstrip('/')}/_run-{run}", f"{path.rstrip('/')}/run-{run}"
+    out.hint("rebalance", *scope).write.partitionBy(*scope).parquet(f"{hidden}/_columns")
+    types = StructType(STAGED_STRUCTURE.fields + [StructField(c, StringType(), True) for c in scope])
+    landed = spark.read.schema(types).parquet(f"{hidden}/_columns")
+    # Creating the many small files is the slow part, so it goes to all tasks however little data there is,
+    # in blocks of a document's structures: a document with a large share of the rows has many.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    block = F.floor(F.col("structure_no") / (BLOCK_FILES * records_per_file))
     (
-        out.hint("rebalance")
+        landed.repartition(tasks, "toc_url", block)
         .write.mode("append")
-        .partitionBy("scope_insurer", "scope_month")
+        .partitionBy(*scope)
         .option("maxRecordsPerFile", records_per_file)
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .json(hidden)
     )
-    new.select("insurer", "toc_url").distinct().write.parquet(f"{hidden}/_documents")
-    publish(spark, hidden, f"{path.rstrip('/')}/run-{run}")
-    return new
+    landed.select("insurer", "toc_url").distinct().write.parquet(f"{hidden}/_documents")
+    publish(spark, hidden, shown)
+    return spark.read.schema(types).parquet(f"{shown}/_columns").select(*STAGED_FIELDS)
 
 
 def staged_files(spark: SparkSession, path: str) -> DataFrame:
