@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 from tocweave.operators import edges as E
+from tocweave.operators import graph as G
 from tocweave.operators import similarity as Y
 from tocweave.schema import STAGED_STRUCTURE
 
@@ -34,3 +35,19 @@ def test_similar_pairs_store_no_url_text(spark):
     pairs = [tuple(r)[2:] for r in Y.similar_pairs(edges, 0.9).collect()]
     assert pairs == [("a", "b", 19 / 21)]
     assert _stored_bytes(spark) - before < 20_000
+
+
+def test_plan_groups_need_no_plan_file_pairs(spark):
+    # Two structures with 300 plans and 300 files each, joined by one plan, and a plan without files.
+    lists = [
+        ([f"{side}{i}" for i in range(300)] + ["shared"], [f"https://files.example/{side}/{i}.json" for i in range(300)])
+        for side in "ab"
+    ]
+    before = _stored_bytes(spark)
+    structures = _structures(spark, [*lists, (["none"], [None])])
+    groups = {r["plan_id"]: tuple(r)[3:] for r in G.plan_network_groups(structures).collect()}
+    assert len(groups) == 602
+    assert groups.pop("none") == ("none", 1, 0)
+    assert set(groups.values()) == {("a0", 601, 600)}
+    # The 180,600 pairs alone would take more.
+    assert _stored_bytes(spark) - before < 200_000

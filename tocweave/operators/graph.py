@@ -13,9 +13,10 @@ which cuts the lineage so a lost executor recomputes one round, not all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocweave.operators.edges import has_plans_and_files, with_scope
 from tocweave.schema import SCOPE
 from tocweave.session import cut_lineage
 
@@ -85,66 +86,55 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
-def plan_network_groups(edges: DataFrame) -> DataFrame:
+def plan_network_groups(structures: DataFrame) -> DataFrame:
     """Groups of plans per scope joined by chains of shared non-NULL urls.
 
     group_id is the smallest plan_id of the group; a plan without any
     non-NULL url is a group of its own.
+
+    All plans and files of a structure are connected, so one of its files, the hub,
+    stands for it: each other file is linked to the hub, and so are the hubs of each
+    plan to one another. Only files are nodes, as 64-bit hashes of scope and url, and
+    no plan-to-file pair is formed.
     """
-    scope_key = F.to_json(F.struct(*SCOPE))
-    sep = F.lit("\x1f")
-    pairs = (
-        edges.where(F.col("plan_id").isNotNull())
-        .select(*SCOPE, "plan_id", "url")
-        .distinct()
-        .withColumn("sk", scope_key)
-    )
-    plan_node = F.concat(F.col("sk"), sep, F.lit("P"), F.col("plan_id"))
-    url_node = F.concat(F.col("sk"), sep, F.lit("U"), F.col("url"))
-    graph = pairs.where(F.col("url").isNotNull()).select(
-        plan_node.alias("a"), url_node.alias("b")
-    )
-    # Long ids for the rounds; fixed by the checkpoint, so every round sees the same ids.
-    ids = cut_lineage(
-        graph.select(F.col("a").alias("node"))
-        .unionByName(graph.select(F.col("b").alias("node")))
-        .distinct()
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    id_graph = (
-        graph.join(ids.withColumnRenamed("node", "a").withColumnRenamed("id", "ia"), "a")
-        .join(ids.withColumnRenamed("node", "b").withColumnRenamed("id", "ib"), "b")
-        .select(F.col("ia").alias("a"), F.col("ib").alias("b"))
-    )
-    labels = (
-        component_labels(id_graph)
-        .withColumnRenamed("node", "id")
-        .join(ids, "id")
-        .select("node", "label")
-    )
-    plans = pairs.select(*SCOPE, "plan_id", plan_node.alias("node")).distinct()
-    urls = pairs.where(F.col("url").isNotNull()).select(url_node.alias("node")).distinct()
-    # A plan without files is a group of its own, labelled by its node text.
-    plan_labels = plans.join(labels, "node", "left").withColumn(
-        "label", F.coalesce(F.col("label").cast("string"), F.concat(F.lit("~"), F.col("node")))
+    listed = with_scope(
+        has_plans_and_files(structures).select(
+            "insurer",
+            "toc_url",
+            F.array_compact("reporting_plans.plan_id").alias("plan_ids"),
+            F.array_compact("in_network_files.location").alias("urls"),
+        )
+    ).where(F.size("plan_ids") > 0)
+    listed = listed.select(
+        *SCOPE, "plan_ids", F.transform("urls", lambda u: F.xxhash64(*SCOPE, u)).alias("files")
+    ).withColumn("hub", F.array_min("files"))
+    files = listed.select("hub", F.explode("files").alias("file"))
+    hubs = listed.select(*SCOPE, F.explode("plan_ids").alias("plan_id"), "hub")
+    first = F.min("hub").over(Window.partitionBy(*SCOPE, "plan_id"))
+    links = files.toDF("a", "b").unionByName(hubs.select(first.alias("a"), F.col("hub").alias("b")))
+    # Checkpointed, so that Spark can split the partition of a group with many plans in the joins below.
+    labels = cut_lineage(component_labels(links))
+
+    def labelled(rows: DataFrame, node: str) -> DataFrame:
+        # A file without links is not among the labels.
+        return rows.join(labels.withColumnRenamed("node", node), node, "left").withColumn(
+            "label", F.coalesce("label", node)
+        )
+
+    plans = labelled(hubs.groupBy(*SCOPE, "plan_id").agg(F.min("hub").alias("hub")), "hub")
+    group_files = labelled(files.select("file").distinct(), "file").groupBy("label").agg(
+        F.count(F.lit(1)).alias("group_files")
     )
-    url_counts = (
-        urls.join(labels, "node")
-        .withColumn("label", F.col("label").cast("string"))
+    groups = cut_lineage(
+        plans.where(F.col("label").isNotNull())
         .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("group_files"))
+        .agg(F.min("plan_id").alias("group_id"), F.count(F.lit(1)).alias("group_plans"))
+        .join(group_files, "label")
     )
-    plan_stats = plan_labels.groupBy("label").agg(
-        F.min("plan_id").alias("group_id"), F.count(F.lit(1)).alias("group_plans")
-    )
-    return (
-        plan_labels.join(plan_stats, "label")
-        .join(url_counts, "label", "left")
-        .select(
-            *SCOPE,
-            "plan_id",
-            "group_id",
-            "group_plans",
-            F.coalesce("group_files", F.lit(0)).cast("long").alias("group_files"),
-        )
+    return plans.join(groups, "label", "left").select(
+        *SCOPE,
+        "plan_id",
+        F.coalesce("group_id", "plan_id").alias("group_id"),
+        F.coalesce("group_plans", F.lit(1)).cast("long").alias("group_plans"),
+        F.coalesce("group_files", F.lit(0)).cast("long").alias("group_files"),
     )
