@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pytest
+
 from tocweave.operators import edges as E
 from tocweave.operators import graph as G
 from tocweave.operators import similarity as Y
+from tocweave.plans import advanced, history, reports
 from tocweave.schema import STAGED_STRUCTURE
 
 
@@ -51,3 +54,21 @@ def test_plan_groups_need_no_plan_file_pairs(spark):
     assert set(groups.values()) == {("a0", 601, 600)}
     # The 180,600 pairs alone would take more.
     assert _stored_bytes(spark) - before < 200_000
+
+
+# The queries that count or list the files of plans, or the plans of files.
+COUNTS = [
+    reports.plan_file_counts,
+]
+
+
+@pytest.mark.parametrize("job", COUNTS, ids=lambda job: job.__name__)
+def test_plans_and_files_are_paired_after_the_shuffle(spark, tmp_path, capsys, job):
+    _structures(spark, [(["a", "b"], ["https://files.example/NY_1.json"])]).write.parquet(
+        str(tmp_path / "toc_structures.parquet")
+    )
+    job(spark, str(tmp_path)).explain()
+    # Between a scan and the first exchange above it, only one of the two lists may be exploded.
+    stages = [s for s in capsys.readouterr().out.split("Exchange") if "Scan" in s]
+    assert stages
+    assert all(s.count("Generate") <= 1 for s in stages)

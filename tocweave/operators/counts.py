@@ -9,13 +9,15 @@ a bounded set (state codes, keywords, insurers) or are the requested output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocweave.functions import names
 from tocweave.operators.edges import (
     has_plans_and_files,
     indexed_files,
+    plan_listings,
+    value_hash,
     with_scope,
 )
 from tocweave.operators.scopes import (
@@ -233,13 +235,27 @@ def plans_for_file(edges: DataFrame, file_name: str) -> DataFrame:
     )
 
 
-def plan_file_counts(edges: DataFrame) -> DataFrame:
-    """Edges, distinct urls, names and structures per scope and plan key."""
-    return edges.groupBy(*SCOPE, "plan_id", "plan_id_type", "plan_name").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.countDistinct("url").alias("urls"),
-        F.countDistinct("network_file_name").alias("names"),
-        F.countDistinct("toc_url", "structure_no").alias("structures"),
+def plan_file_counts(structures: DataFrame) -> DataFrame:
+    """Edges, distinct urls, names and structures per scope and plan key.
+
+    Rows are dealt out by plan key once; everything is counted where it then lies.
+    """
+    keys = [*SCOPE, "plan_id", "plan_id_type", "plan_name"]
+    listed = plan_listings(structures, url=value_hash, name=lambda u: value_hash(names.network_file_name(u)))
+    listed = listed.select(*keys, F.xxhash64("toc_url", "structure_no").alias("structure"), "files").repartition(*keys)
+    none = F.lit(None).cast("long")
+    items = F.concat(
+        F.array(F.struct(none.alias("url"), none.alias("name"), F.col("structure"))),
+        F.transform("files", lambda f: F.struct(f["url"].alias("url"), f["name"].alias("name"), none.alias("structure"))),
+    )
+    found = listed.select(*keys, F.inline(items)).groupBy(*keys, "url", "name", "structure").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return found.groupBy(*keys).agg(
+        F.sum(F.when(F.col("structure").isNull(), F.col("n"))).alias("edges"),
+        F.count("url").alias("urls"),
+        F.countDistinct("name").alias("names"),
+        F.count("structure").alias("structures"),
     )
 
 

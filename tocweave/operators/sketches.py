@@ -50,9 +50,9 @@ def approx_distinct_files(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def approx_files_per_plan_quantiles(edges: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_files_per_plan_quantiles(structures: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of distinct files per plan, per insurer."""
-    per_plan = plan_file_counts(edges)
+    per_plan = plan_file_counts(structures)
     q = F.percentile_approx("urls", [0.5, 0.9, 0.99], accuracy)
     return per_plan.groupBy("insurer").agg(
         F.count(F.lit(1)).alias("plans"), q.alias("q")

@@ -74,7 +74,7 @@ def plans_for_file(
 
 def plan_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct files and structures each plan uses per insurer-month."""
-    return C.plan_file_counts(_edges(spark, tables_dir))
+    return C.plan_file_counts(inputs.structures(spark, tables_dir))
 
 
 def file_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
