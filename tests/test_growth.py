@@ -59,6 +59,7 @@ def test_plan_groups_need_no_plan_file_pairs(spark):
 # The queries that count or list the files of plans, or the plans of files.
 COUNTS = [
     reports.plan_file_counts,
+    reports.file_plan_counts,
 ]
 
 

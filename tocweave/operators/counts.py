@@ -259,18 +259,50 @@ def plan_file_counts(structures: DataFrame) -> DataFrame:
     )
 
 
-def file_plan_counts(edges: DataFrame) -> DataFrame:
-    """Edges and distinct plans (all, group, individual) per scope and url."""
-    mt = F.col("plan_market_type")
-    return edges.groupBy(*SCOPE, "url").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.countDistinct("plan_id").alias("plans"),
-        F.countDistinct("plan_name").alias("plan_names"),
-        F.countDistinct(F.when(mt == "group", F.col("plan_id"))).alias("group_plans"),
-        F.countDistinct(F.when(mt == "individual", F.col("plan_id"))).alias(
-            "individual_plans"
+def file_plan_counts(structures: DataFrame) -> DataFrame:
+    """Edges and distinct plans (all, group, individual) per scope and url.
+
+    Rows are dealt out by url once, each with the list of its structure's plans.
+    """
+    keys = [*SCOPE, "url"]
+
+    def kind(p: Column, market_type: str) -> Column:
+        return F.coalesce(p["plan_market_type"] == market_type, F.lit(False)).cast("int")
+
+    plans = F.transform(
+        "reporting_plans",
+        lambda p: F.struct(
+            value_hash(p["plan_id"]).alias("id"), value_hash(p["plan_name"]).alias("name"),
+            kind(p, "group").alias("g"), kind(p, "individual").alias("i"),
         ),
     )
+    s = with_scope(
+        has_plans_and_files(structures).select(
+            "insurer", "toc_url", plans.alias("plans"), F.col("in_network_files.location").alias("urls")
+        )
+    )
+    listed = s.select(*SCOPE, F.explode("urls").alias("url"), "plans").repartition(*keys)
+    none, zero = F.lit(None).cast("long"), F.lit(0)
+    # Each plan counts once by its id, with the edge, and once by its name.
+    ids = F.transform(
+        "plans",
+        lambda p: F.struct(p["id"].alias("id"), none.alias("name"), p["g"].alias("g"), p["i"].alias("i"), F.lit(1).alias("edge")),
+    )
+    plan_names = F.transform(
+        "plans",
+        lambda p: F.struct(none.alias("id"), p["name"].alias("name"), zero.alias("g"), zero.alias("i"), zero.alias("edge")),
+    )
+    found = listed.select(*keys, F.inline(F.concat(ids, plan_names))).groupBy(*keys, "id", "name").agg(
+        F.sum("edge").alias("edges"), F.max("g").alias("g"), F.max("i").alias("i")
+    )
+    has_id = F.col("id").isNotNull()
+    return found.groupBy(*keys).agg(
+        F.sum("edges").alias("edges"),
+        F.count("id").alias("plans"),
+        F.count("name").alias("plan_names"),
+        F.count(F.when(has_id & (F.col("g") == 1), 1)).alias("group_plans"),
+        F.count(F.when(has_id & (F.col("i") == 1), 1)).alias("individual_plans"),
+    )
 
 
 def top_files_by_plans(edges: DataFrame, k: int = 20) -> DataFrame:

@@ -79,7 +79,7 @@ def plan_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct plans, by market type, using each file per insurer-month."""
-    return C.file_plan_counts(_edges(spark, tables_dir))
+    return C.file_plan_counts(inputs.structures(spark, tables_dir))
 
 
 def top_files_by_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
