@@ -60,6 +60,7 @@ def test_plan_groups_need_no_plan_file_pairs(spark):
 COUNTS = [
     reports.plan_file_counts,
     reports.file_plan_counts,
+    reports.state_plan_counts,
 ]
 
 

@@ -396,21 +396,28 @@ def cross_insurer_files(index: DataFrame) -> DataFrame:
     )
 
 
-def _plan_urls(edges: DataFrame) -> DataFrame:
+def _plan_urls(structures: DataFrame) -> DataFrame:
     """One row per (scope, plan_id, url) of edges with a plan id, with the url's state codes.
 
     Also carries whether any of those edges is published as 'group' or
-    'individual', so later steps need no second pass over the edges.
+    'individual', so later steps need no second pass over the edges. The url is
+    hashed, and all rows of a plan lie in one partition.
     """
     mt = F.col("plan_market_type")
+    keys = [*SCOPE, "plan_id"]
     return (
-        edges.where(F.col("plan_id").isNotNull())
-        .groupBy(*SCOPE, "plan_id", "url")
-        .agg(
-            F.max(F.coalesce(mt == "group", F.lit(False)).cast("int")).alias("g"),
-            F.max(F.coalesce(mt == "individual", F.lit(False)).cast("int")).alias("i"),
+        plan_listings(structures, url=value_hash, codes=name_state_codes_of_url)
+        .where(F.col("plan_id").isNotNull())
+        .select(
+            *keys,
+            F.coalesce(mt == "group", F.lit(False)).cast("int").alias("g"),
+            F.coalesce(mt == "individual", F.lit(False)).cast("int").alias("i"),
+            "files",
         )
-        .withColumn("codes", name_state_codes_of_url("url"))
+        .repartition(*keys)
+        .select(*keys, "g", "i", F.inline("files"))
+        .groupBy(*keys, "url", "codes")
+        .agg(F.max("g").alias("g"), F.max("i").alias("i"))
     )
 
 
@@ -420,13 +427,13 @@ def name_state_codes_of_url(url_col: str):
     return F.array_distinct(F.filter(tokens, lambda t: F.array_contains(_codes_array(), t)))
 
 
-def plan_state_coverage(edges: DataFrame) -> DataFrame:
+def plan_state_coverage(structures: DataFrame) -> DataFrame:
     """For each plan of a scope: the state codes its files cover, its files and those covering a code.
 
     Rows are already one per (plan, url), so files are plain counts; the code
     sets hold at most the 51 codes.
     """
-    pu = _plan_urls(edges)
+    pu = _plan_urls(structures)
     return pu.groupBy(*SCOPE, "plan_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("states"),
         F.count("url").alias("files"),
@@ -434,21 +441,30 @@ def plan_state_coverage(edges: DataFrame) -> DataFrame:
     )
 
 
-def state_plan_counts(edges: DataFrame) -> DataFrame:
+def state_plan_counts(structures: DataFrame) -> DataFrame:
     """Plans (all, group, individual) and covering files per scope and state code."""
-    pu = _plan_urls(edges)
-    plan_codes = pu.select(
-        *SCOPE, "plan_id", "g", "i", F.explode("codes").alias("state")
-    ).groupBy(*SCOPE, "state", "plan_id").agg(F.max("g").alias("g"), F.max("i").alias("i"))
-    kinds = pu.groupBy(*SCOPE, "plan_id").agg(F.max("g").alias("g"), F.max("i").alias("i"))
-    plans = join_scope(plan_codes.drop("g", "i"), kinds, ["plan_id"]).groupBy(*SCOPE, "state").agg(
-        F.count(F.lit(1)).alias("plans"),
-        F.sum("g").cast("long").alias("group_plans"),
-        F.sum("i").cast("long").alias("individual_plans"),
+    plans = (
+        _plan_urls(structures)
+        .groupBy(*SCOPE, "plan_id")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("codes"))).alias("states"),
+            F.max("g").alias("g"),
+            F.max("i").alias("i"),
+        )
+        .select(*SCOPE, F.explode("states").alias("state"), "g", "i")
+        .groupBy(*SCOPE, "state")
+        .agg(
+            F.count(F.lit(1)).alias("plans"),
+            F.sum("g").cast("long").alias("group_plans"),
+            F.sum("i").cast("long").alias("individual_plans"),
+        )
     )
+    with_ids = structures.where(F.exists("reporting_plans.plan_id", lambda p: p.isNotNull()))
     files = (
-        pu.select(*SCOPE, "url", F.explode("codes").alias("state"))
+        indexed_files(with_ids)
+        .select(*SCOPE, "url")
         .distinct()
+        .select(*SCOPE, F.explode(name_state_codes_of_url("url")).alias("state"))
         .groupBy(*SCOPE, "state")
         .agg(F.count(F.lit(1)).alias("files"))
     )

@@ -114,12 +114,12 @@ def cross_insurer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_state_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The states each plan's files cover per insurer-month."""
-    return C.plan_state_coverage(_edges(spark, tables_dir))
+    return C.plan_state_coverage(inputs.structures(spark, tables_dir))
 
 
 def state_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans with at least one file for each state, per insurer-month."""
-    return C.state_plan_counts(_edges(spark, tables_dir))
+    return C.state_plan_counts(inputs.structures(spark, tables_dir))
 
 
 # DuckDB reference SQL for the reports above.
