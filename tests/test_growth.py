@@ -61,6 +61,7 @@ COUNTS = [
     reports.plan_file_counts,
     reports.file_plan_counts,
     reports.state_plan_counts,
+    advanced.approx_files_per_plan_quantiles,
 ]
 
 
