@@ -62,6 +62,7 @@ COUNTS = [
     reports.file_plan_counts,
     reports.state_plan_counts,
     advanced.approx_files_per_plan_quantiles,
+    history.plan_file_validity,
 ]
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tocweave.functions import names
+from tocweave.operators.edges import plan_listings
 
 
 def with_month_number(df: DataFrame) -> DataFrame:
@@ -94,11 +95,17 @@ def plan_name_changes(edges: DataFrame) -> DataFrame:
     )
 
 
-def plan_file_validity(edges: DataFrame) -> DataFrame:
-    """Runs of calendar-consecutive months in which a plan lists a file (gaps and islands)."""
+def plan_file_validity(structures: DataFrame) -> DataFrame:
+    """Runs of calendar-consecutive months in which a plan lists a file (gaps and islands).
+
+    Rows are dealt out by plan once, before each is paired with its files.
+    """
     pm = (
-        with_month_number(edges.where(F.col("plan_id").isNotNull() & F.col("url").isNotNull()))
-        .select("insurer", "plan_id", "url", "m")
+        with_month_number(plan_listings(structures, url=lambda u: u).where(F.col("plan_id").isNotNull()))
+        .select("insurer", "plan_id", "m", "files")
+        .repartition("insurer", "plan_id")
+        .select("insurer", "plan_id", "m", F.inline("files"))
+        .where(F.col("url").isNotNull())
         .distinct()
     )
     w = Window.partitionBy("insurer", "plan_id", "url").orderBy("m")

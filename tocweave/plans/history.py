@@ -40,7 +40,7 @@ def plan_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_file_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of consecutive months for each plan-to-file listing."""
-    return H.plan_file_validity(_edges(spark, tables_dir))
+    return H.plan_file_validity(inputs.structures(spark, tables_dir))
 
 
 def merge_months(
