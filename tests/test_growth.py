@@ -63,6 +63,7 @@ COUNTS = [
     reports.state_plan_counts,
     advanced.approx_files_per_plan_quantiles,
     history.plan_file_validity,
+    reports.plan_state_coverage,
 ]
 
 
