@@ -64,6 +64,7 @@ COUNTS = [
     advanced.approx_files_per_plan_quantiles,
     history.plan_file_validity,
     reports.plan_state_coverage,
+    reports.top_plan_names,
 ]
 
 

@@ -321,15 +321,19 @@ def top_files_by_plans(edges: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(*SCOPE, F.col("rank").cast("int"), "url", "plans", "edges")
 
 
-def top_plan_names(plans: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent non-NULL plan names of each scope, by plan rows."""
+def top_plan_names(structures: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent non-NULL plan names of each scope, by plan-to-file edges."""
+    keys = [*SCOPE, "plan_name"]
     counts = (
-        plans.where(F.col("plan_name").isNotNull())
-        .groupBy(*SCOPE, "plan_name")
-        .agg(
-            F.count(F.lit(1)).alias("plan_rows"),
-            F.countDistinct("network_file_name").alias("files"),
-        )
+        plan_listings(structures, name=lambda u: value_hash(names.network_file_name(u)))
+        .where(F.col("plan_name").isNotNull())
+        .select(*keys, "files")
+        .repartition(*keys)
+        .select(*keys, F.inline("files"))
+        .groupBy(*keys, "name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("plan_rows"), F.count("name").alias("files"))
     )
     ranked = top_per_group(
         counts, SCOPE, [F.col("plan_rows").desc(), F.col("plan_name").asc()], k

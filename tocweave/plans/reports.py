@@ -89,7 +89,7 @@ def top_files_by_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_plan_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most frequent plan names per insurer-month."""
-    return C.top_plan_names(E.plan_table(_edges(spark, tables_dir)), 10)
+    return C.top_plan_names(inputs.structures(spark, tables_dir), 10)
 
 
 def plan_market_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
