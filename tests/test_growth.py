@@ -65,6 +65,7 @@ COUNTS = [
     history.plan_file_validity,
     reports.plan_state_coverage,
     reports.top_plan_names,
+    reports.top_files_by_plans,
 ]
 
 

@@ -305,16 +305,9 @@ def file_plan_counts(structures: DataFrame) -> DataFrame:
     )
 
 
-def top_files_by_plans(edges: DataFrame, k: int = 20) -> DataFrame:
+def top_files_by_plans(structures: DataFrame, k: int = 20) -> DataFrame:
     """The k non-NULL urls of each scope with the most distinct plans."""
-    counts = (
-        edges.where(F.col("url").isNotNull())
-        .groupBy(*SCOPE, "url")
-        .agg(
-            F.countDistinct("plan_id").alias("plans"),
-            F.count(F.lit(1)).alias("edges"),
-        )
-    )
+    counts = file_plan_counts(structures).where(F.col("url").isNotNull())
     ranked = top_per_group(
         counts, SCOPE, [F.col("plans").desc(), F.col("url").asc()], k
     )

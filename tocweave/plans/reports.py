@@ -84,7 +84,7 @@ def file_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_files_by_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most widely used files per insurer-month by distinct plans."""
-    return C.top_files_by_plans(_edges(spark, tables_dir), 20)
+    return C.top_files_by_plans(inputs.structures(spark, tables_dir), 20)
 
 
 def top_plan_names(spark: SparkSession, tables_dir: str) -> DataFrame:
