@@ -10,7 +10,7 @@ import pytest
 from tocweave.operators import edges as E
 from tocweave.operators import graph as G
 from tocweave.operators import similarity as Y
-from tocweave.plans import advanced, history, reports
+from tocweave.plans import advanced, checks, history, reports
 from tocweave.schema import STAGED_STRUCTURE
 
 
@@ -79,3 +79,14 @@ def test_plans_and_files_are_paired_after_the_shuffle(spark, tmp_path, capsys, j
     stages = [s for s in capsys.readouterr().out.split("Exchange") if "Scan" in s]
     assert stages
     assert all(s.count("Generate") <= 1 for s in stages)
+
+
+@pytest.mark.parametrize("job", [checks.staging_dedup], ids=lambda job: job.__name__)
+def test_no_task_sorts_a_whole_split_of_the_input(spark, tmp_path, capsys, job):
+    _structures(spark, [(["a"], ["https://files.example/NY_1.json"])]).write.parquet(
+        str(tmp_path / "toc_structures.parquet")
+    )
+    job(spark, str(tmp_path)).explain()
+    stages = [s for s in capsys.readouterr().out.split("Exchange") if "Scan" in s]
+    assert stages
+    assert not any("Sort" in s for s in stages)

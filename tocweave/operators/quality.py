@@ -318,11 +318,14 @@ def staging_dedup(structures: DataFrame) -> DataFrame:
     """One delivery per (insurer, toc_url, structure_no): the latest staged one.
 
     Rows equal in the key and staged_at are identical copies, so any of them
-    is that delivery.
+    is that delivery. Whole structures have to be sorted to be compared, so they are
+    dealt out first: a task then sorts its share, not a whole split of the input.
     """
-    rest = [c for c in STAGED_FIELDS if c not in ("insurer", "toc_url", "structure_no")]
+    key = ["insurer", "toc_url", "structure_no"]
+    rest = [c for c in STAGED_FIELDS if c not in key]
     return (
-        structures.groupBy("insurer", "toc_url", "structure_no")
+        structures.repartition(*key)
+        .groupBy(*key)
         .agg(F.max_by(F.struct(*rest), F.col("staged_at")).alias("r"))
         .select("insurer", "toc_url", "structure_no", *[F.col(f"r.{c}").alias(c) for c in rest])
     )
