@@ -81,7 +81,7 @@ def test_plans_and_files_are_paired_after_the_shuffle(spark, tmp_path, capsys, j
     assert all(s.count("Generate") <= 1 for s in stages)
 
 
-@pytest.mark.parametrize("job", [checks.staging_dedup], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [checks.document_profile, checks.staging_dedup], ids=lambda job: job.__name__)
 def test_no_task_sorts_a_whole_split_of_the_input(spark, tmp_path, capsys, job):
     _structures(spark, [(["a"], ["https://files.example/NY_1.json"])]).write.parquet(
         str(tmp_path / "toc_structures.parquet")

@@ -85,13 +85,11 @@ def document_profile(structures: DataFrame) -> DataFrame:
     """Rows, structures, empty lists, NULL elements, missing locations, edges and staging span per document.
 
     Every count is a per-row value summed map-side, so a document holding a
-    large share of all rows still aggregates in parallel.
+    large share of all rows still aggregates in parallel. The values have a fixed
+    width, so rows are hashed, not sorted; texts are derived from the url at the end.
     """
-    s = with_scope(structures)
     files = F.coalesce(F.col("in_network_files"), F.array())
-    return s.groupBy("insurer", "toc_url").agg(
-        F.first("index_file_name").alias("index_file_name"),
-        F.first("reporting_month").alias("reporting_month"),
+    profile = structures.groupBy("insurer", "toc_url").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("structure_no").alias("structures"),
         F.count(F.when(nonneg_size("reporting_plans") == 0, 1)).alias("no_plans"),
@@ -105,6 +103,9 @@ def document_profile(structures: DataFrame) -> DataFrame:
         F.min("staged_at").alias("first_staged_at"),
         F.max("staged_at").alias("last_staged_at"),
     )
+    texts = ["index_file_name", "reporting_month"]
+    rest = [c for c in profile.columns if c not in ("insurer", "toc_url")]
+    return with_scope(profile).select("insurer", "toc_url", *texts, *rest)
 
 
 def content_digest():
