@@ -81,6 +81,15 @@ def test_plans_and_files_are_paired_after_the_shuffle(spark, tmp_path, capsys, j
     assert all(s.count("Generate") <= 1 for s in stages)
 
 
+def test_plan_registry_sorts_no_repeats(spark, capsys):
+    structures = _structures(spark, [(["a", "b"], ["https://files.example/NY_1.json"])])
+    history._plan_deltas(E.listed_plans(structures)).explain()
+    first = [s for s in capsys.readouterr().out.split("Exchange") if "Scan" in s]
+    assert first
+    # Only the plans are exploded, and repeats are gone before anything is sorted.
+    assert all(s.count("Generate") == 1 and "Sort" not in s for s in first)
+
+
 @pytest.mark.parametrize("job", [checks.document_profile, checks.staging_dedup], ids=lambda job: job.__name__)
 def test_no_task_sorts_a_whole_split_of_the_input(spark, tmp_path, capsys, job):
     _structures(spark, [(["a"], ["https://files.example/NY_1.json"])]).write.parquet(

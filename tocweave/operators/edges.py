@@ -115,6 +115,12 @@ def plan_listings(structures: DataFrame, **fields) -> DataFrame:
     )
 
 
+def listed_plans(structures: DataFrame) -> DataFrame:
+    """One row per plan element of each structure that lists files, without the files."""
+    s = with_scope(has_plans_and_files(structures).select("insurer", "toc_url", "reporting_plans"))
+    return s.select(*SCOPE, F.explode("reporting_plans").alias("p")).select(*SCOPE, "p.*")
+
+
 def plan_table(edges: DataFrame) -> DataFrame:
     """The plan table: every edge projected to its plan and file name, repeats kept."""
     return edges.select(*PLAN_COLUMNS)

@@ -98,8 +98,15 @@ def file_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.file_registry_view(spark.read.schema(H.FILE_REGISTRY).parquet(final))
 
 
-def _plan_deltas(edges: DataFrame) -> DataFrame:
-    rows = H.with_month_number(edges.where(F.col("plan_id").isNotNull()))
+def _plan_deltas(plans: DataFrame) -> DataFrame:
+    # Repeats go first: they are dropped by hash, while the smallest of texts is found by sorting.
+    # The count is always positive; without a use for it, Spark would leave this step out.
+    rows = (
+        H.with_month_number(plans.where(F.col("plan_id").isNotNull()))
+        .groupBy("insurer", "plan_id", "plan_id_type", "m", "plan_name", "plan_market_type")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 0)
+    )
     return rows.groupBy("insurer", "plan_id", "plan_id_type", "m").agg(
         F.min("plan_name").alias("latest_name"),
         F.min("plan_market_type").alias("latest_market_type"),
@@ -118,9 +125,8 @@ def _plan_deltas(edges: DataFrame) -> DataFrame:
 def plan_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges each month's plans into a stored per-insurer plan registry, in calendar order."""
     root = new_run_dir(spark, "plan-registry")
-    final = merge_months(
-        spark, root, _plan_deltas(_edges(spark, tables_dir)), H.PLAN_REGISTRY, H.merge_plan_registry
-    )
+    plans = E.listed_plans(inputs.structures(spark, tables_dir))
+    final = merge_months(spark, root, _plan_deltas(plans), H.PLAN_REGISTRY, H.merge_plan_registry)
     return H.plan_registry_view(spark.read.schema(H.PLAN_REGISTRY).parquet(final))
 
 
