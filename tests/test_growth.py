@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ from tocweave.operators import edges as E
 from tocweave.operators import graph as G
 from tocweave.operators import similarity as Y
 from tocweave.plans import advanced, checks, history, reports
+from tocweave.plans.core import PLAN_SCHEMA
 from tocweave.schema import STAGED_STRUCTURE
+from tocweave.sources.tables import read_table
+from tocweave.streaming import jobs
 
 
 def _structures(spark, lists):
@@ -90,6 +94,26 @@ def test_plan_registry_sorts_no_repeats(spark, capsys):
     assert all(s.count("Generate") == 1 and "Sort" not in s for s in first)
 
 
+def test_streamed_plans_are_paired_with_files_after_the_shuffle(spark, tmp_path, monkeypatch):
+    url = "https://files.example/NY_1.json"
+    _structures(spark, [(["a", "b"], [url, url]), (["a"], [url])]).write.parquet(f"{tmp_path}/landing")
+    moved = {}
+    sink = jobs._file_sink
+
+    def noted(df, path, *rest):
+        moved[Path(path).name] = df.columns
+        return sink(df, path, *rest)
+
+    monkeypatch.setattr(jobs, "_file_sink", noted)
+    stream = jobs.structure_stream(spark, f"{tmp_path}/landing")
+    for query in jobs.incremental_load(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoints", datetime(2024, 3, 1)):
+        query.awaitTermination()
+        assert query.exception() is None
+    assert "files" in moved["plan"]
+    plans = read_table(spark, f"{tmp_path}/out/plan", PLAN_SCHEMA)
+    assert sorted(r["plan_id"] for r in plans.collect()) == ["a", "a", "a", "b", "b"]
+
+
 @pytest.mark.parametrize("job", [checks.document_profile, checks.staging_dedup], ids=lambda job: job.__name__)
 def test_no_task_sorts_a_whole_split_of_the_input(spark, tmp_path, capsys, job):
     _structures(spark, [(["a"], ["https://files.example/NY_1.json"])]).write.parquet(

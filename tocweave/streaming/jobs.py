@@ -13,6 +13,7 @@ exactly-once file sink or idempotent `foreachBatch` writers (see batchlog).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from tocweave.functions import names
 from tocweave.operators import edges as E
 from tocweave.operators import history as H
 from tocweave.operators.edges import finish_index, indexed_files, with_scope
-from tocweave.schema import SCOPE, STAGED_STRUCTURE
+from tocweave.schema import PLAN_COLUMNS, SCOPE, STAGED_STRUCTURE
 from tocweave.streaming.batchlog import BatchLog, KeyedTable
 
 PROCESSING_TIME = "5 seconds"
@@ -55,12 +56,18 @@ def _trigger(writer, available_now: bool):
 
 
 def _file_sink(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool, cluster_by: str | None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool,
+    cluster_by: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
+    """Appends rows to a partitioned table; `finish` makes the table's rows once df is dealt out to tasks."""
     keys = [*SCOPE, cluster_by] if cluster_by else list(SCOPE)
     keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(TASKS_PER_NAME)))
     w = (
-        df.repartition(*keys)
+        finish(df.repartition(*keys))
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*SCOPE)
@@ -88,6 +95,11 @@ def distinct_files(
     return _file_sink(rows, out, checkpoint, available_now, "network_file_name")
 
 
+def _paired(listings: DataFrame) -> DataFrame:
+    """Plan table rows from plans with their files."""
+    return listings.select("*", F.inline("files")).select(*PLAN_COLUMNS)
+
+
 def incremental_load(
     stream: DataFrame,
     root: str,
@@ -95,12 +107,17 @@ def incremental_load(
     processed_at: datetime,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Appends the index and plan tables under root, one query and checkpoint per table."""
+    """Appends the index and plan tables under root, one query and checkpoint per table.
+
+    Plans are dealt out with their lists of files and paired with them afterwards, so no pair is moved.
+    """
     index = finish_index(distinct_index_rows(stream), processed_at)
-    plans = E.plan_table(E.plan_file_edges(stream))
+    plans = E.plan_listings(stream, network_file_name=names.network_file_name).select(
+        *[c for c in PLAN_COLUMNS if c != "network_file_name"], "files"
+    )
     return [
         _file_sink(index, f"{root}/index", f"{checkpoints}/index", available_now, "network_file_name"),
-        _file_sink(plans, f"{root}/plan", f"{checkpoints}/plan", available_now, "plan_name"),
+        _file_sink(plans, f"{root}/plan", f"{checkpoints}/plan", available_now, "plan_name", _paired),
     ]
 
 
