@@ -402,9 +402,13 @@ def _plan_urls(structures: DataFrame) -> DataFrame:
     """
     mt = F.col("plan_market_type")
     keys = [*SCOPE, "plan_id"]
+    if "reporting_plans" in structures.columns:
+        listings = plan_listings(structures, url=value_hash, codes=name_state_codes_of_url)
+    else:
+        file = F.struct(value_hash("url").alias("url"), name_state_codes_of_url("url").alias("codes"))
+        listings = structures.withColumn("files", F.array(file))
     return (
-        plan_listings(structures, url=value_hash, codes=name_state_codes_of_url)
-        .where(F.col("plan_id").isNotNull())
+        listings.where(F.col("plan_id").isNotNull())
         .select(
             *keys,
             F.coalesce(mt == "group", F.lit(False)).cast("int").alias("g"),
@@ -439,7 +443,7 @@ def plan_state_coverage(structures: DataFrame) -> DataFrame:
 
 
 def state_plan_counts(structures: DataFrame) -> DataFrame:
-    """Plans (all, group, individual) and covering files per scope and state code."""
+    """Plans (all, group, individual) and covering files per scope and state code, from structures or edges."""
     plans = (
         _plan_urls(structures)
         .groupBy(*SCOPE, "plan_id")
@@ -456,10 +460,12 @@ def state_plan_counts(structures: DataFrame) -> DataFrame:
             F.sum("i").cast("long").alias("individual_plans"),
         )
     )
-    with_ids = structures.where(F.exists("reporting_plans.plan_id", lambda p: p.isNotNull()))
+    if "reporting_plans" in structures.columns:
+        listed = indexed_files(structures.where(F.exists("reporting_plans.plan_id", lambda p: p.isNotNull())))
+    else:
+        listed = structures.where(F.col("plan_id").isNotNull())
     files = (
-        indexed_files(with_ids)
-        .select(*SCOPE, "url")
+        listed.select(*SCOPE, "url")
         .distinct()
         .select(*SCOPE, F.explode(name_state_codes_of_url("url")).alias("state"))
         .groupBy(*SCOPE, "state")
