@@ -123,3 +123,17 @@ def test_no_task_sorts_a_whole_split_of_the_input(spark, tmp_path, capsys, job):
     stages = [s for s in capsys.readouterr().out.split("Exchange") if "Scan" in s]
     assert stages
     assert not any("Sort" in s for s in stages)
+
+
+def test_a_stream_appends_few_files_to_an_insurer_month(spark, tmp_path):
+    urls = [f"https://files.example/NY_{i}.json" for i in range(400)]
+    _structures(spark, [(["a"], urls)]).write.parquet(f"{tmp_path}/landing")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream = jobs.structure_stream(spark, f"{tmp_path}/landing")
+        jobs.distinct_files(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 400
+    assert len(list((tmp_path / "out").rglob("part-*.parquet"))) <= jobs.TASKS_PER_SCOPE

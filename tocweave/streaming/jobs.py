@@ -36,8 +36,8 @@ from tocweave.schema import PLAN_COLUMNS, SCOPE, STAGED_STRUCTURE
 from tocweave.streaming.batchlog import BatchLog, KeyedTable
 
 PROCESSING_TIME = "5 seconds"
-# A name that holds a large share of a micro-batch is written by up to so many tasks.
-TASKS_PER_NAME = 16
+# Up to so many tasks write the rows that a micro-batch brings to an insurer-month, each a file of its own.
+TASKS_PER_SCOPE = 16
 
 
 def structure_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -60,14 +60,12 @@ def _file_sink(
     path: str,
     checkpoint: str,
     available_now: bool,
-    cluster_by: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Appends rows to a partitioned table; `finish` makes the table's rows once df is dealt out to tasks."""
-    keys = [*SCOPE, cluster_by] if cluster_by else list(SCOPE)
-    keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(TASKS_PER_NAME)))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(TASKS_PER_SCOPE))
     w = (
-        finish(df.repartition(*keys))
+        finish(df.repartition(*SCOPE, share))
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*SCOPE)
@@ -92,7 +90,7 @@ def distinct_files(
     rows = distinct_index_rows(stream).select(
         *SCOPE, "url", names.network_file_name("url").alias("network_file_name")
     )
-    return _file_sink(rows, out, checkpoint, available_now, "network_file_name")
+    return _file_sink(rows, out, checkpoint, available_now)
 
 
 def _paired(listings: DataFrame) -> DataFrame:
@@ -116,8 +114,8 @@ def incremental_load(
         *[c for c in PLAN_COLUMNS if c != "network_file_name"], "files"
     )
     return [
-        _file_sink(index, f"{root}/index", f"{checkpoints}/index", available_now, "network_file_name"),
-        _file_sink(plans, f"{root}/plan", f"{checkpoints}/plan", available_now, "plan_name", _paired),
+        _file_sink(index, f"{root}/index", f"{checkpoints}/index", available_now),
+        _file_sink(plans, f"{root}/plan", f"{checkpoints}/plan", available_now, _paired),
     ]
 
 
@@ -156,7 +154,7 @@ def file_plan_join(
         "plan_name",
         "plan_id",
     )
-    return _file_sink(result, out, checkpoint, available_now, "file_name")
+    return _file_sink(result, out, checkpoint, available_now)
 
 
 def _foreach(
