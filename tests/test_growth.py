@@ -44,6 +44,17 @@ def test_similar_pairs_store_no_url_text(spark):
     assert _stored_bytes(spark) - before < 20_000
 
 
+def test_top_similar_stores_no_url_text(spark):
+    # Two plans of 20 files with very long made-up urls, of which they share 19.
+    draw = random.Random(2)
+    urls = [f"https://files.example/{draw.getrandbits(36_000):x}.json" for _ in range(21)]
+    edges = E.plan_file_edges(_structures(spark, [(["a"], urls[:20]), (["b"], urls[1:])]))
+    before = _stored_bytes(spark)
+    pairs = sorted(tuple(r)[2:] for r in Y.top_similar(edges).collect())
+    assert pairs == [("a", 1, "b", 19 / 21, 19), ("b", 1, "a", 19 / 21, 19)]
+    assert _stored_bytes(spark) - before < 20_000
+
+
 def test_plan_groups_need_no_plan_file_pairs(spark):
     # Two structures with 300 plans and 300 files each, joined by one plan, and a plan without files.
     lists = [
