@@ -22,7 +22,10 @@ def _structures(spark, lists):
     """Made-up structures of one document, from (plan ids, urls) pairs."""
     url = "https://toc.example/2024-05-01_acme_group-1_index.json"
     rows = [
-        ("acme", url, i, None, None, [(None, u) for u in urls], [(p, "EIN", "group", f"{p} PPO") for p in plans])
+        (
+            "acme", url, i, None, None, urls and [(None, u) for u in urls],
+            plans and [(p, "EIN", "group", f"{p} PPO") for p in plans],
+        )
         for i, (plans, urls) in enumerate(lists, 1)
     ]
     return spark.createDataFrame(rows, STAGED_STRUCTURE)
@@ -96,6 +99,17 @@ def test_plans_and_files_are_paired_after_the_shuffle(spark, tmp_path, capsys, j
     assert all(s.count("Generate") <= 1 for s in stages)
 
 
+@pytest.mark.parametrize("job", [advanced.approx_files_per_plan_quantiles, reports.file_plan_counts])
+def test_large_tables_get_partitions_by_their_pairs(spark, tmp_path, capsys, monkeypatch, job):
+    monkeypatch.setattr(E, "TASK_PAIRS", 2)
+    urls = [f"https://files.example/NY_{i}.json" for i in range(40)]
+    _structures(spark, [([f"p{i}" for i in range(40)], urls), (["a"], None), (None, urls)]).write.parquet(
+        str(tmp_path / "toc_structures.parquet")
+    )
+    job(spark, str(tmp_path)).explain()
+    assert ", 800), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_plan_registry_sorts_no_repeats(spark, capsys):
     structures = _structures(spark, [(["a", "b"], ["https://files.example/NY_1.json"])])
     history._plan_deltas(E.listed_plans(structures)).explain()

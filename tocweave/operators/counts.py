@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tocweave.functions import names
 from tocweave.operators.edges import (
+    deal_out,
     has_plans_and_files,
     indexed_files,
     plan_listings,
@@ -242,13 +243,13 @@ def plan_file_counts(structures: DataFrame) -> DataFrame:
     """
     keys = [*SCOPE, "plan_id", "plan_id_type", "plan_name"]
     listed = plan_listings(structures, url=value_hash, name=lambda u: value_hash(names.network_file_name(u)))
-    listed = listed.select(*keys, F.xxhash64("toc_url", "structure_no").alias("structure"), "files").repartition(*keys)
+    listed = listed.select(*keys, F.xxhash64("toc_url", "structure_no").alias("structure"), "files")
     none = F.lit(None).cast("long")
     items = F.concat(
         F.array(F.struct(none.alias("url"), none.alias("name"), F.col("structure"))),
         F.transform("files", lambda f: F.struct(f["url"].alias("url"), f["name"].alias("name"), none.alias("structure"))),
     )
-    found = listed.select(*keys, F.inline(items)).groupBy(*keys, "url", "name", "structure").agg(
+    found = deal_out(listed, structures, keys).select(*keys, F.inline(items)).groupBy(*keys, "url", "name", "structure").agg(
         F.count(F.lit(1)).alias("n")
     )
     return found.groupBy(*keys).agg(
@@ -281,7 +282,7 @@ def file_plan_counts(structures: DataFrame) -> DataFrame:
             "insurer", "toc_url", plans.alias("plans"), F.col("in_network_files.location").alias("urls")
         )
     )
-    listed = s.select(*SCOPE, F.explode("urls").alias("url"), "plans").repartition(*keys)
+    listed = deal_out(s.select(*SCOPE, F.explode("urls").alias("url"), "plans"), structures, keys)
     none, zero = F.lit(None).cast("long"), F.lit(0)
     # Each plan counts once by its id, with the edge, and once by its name.
     ids = F.transform(
@@ -317,11 +318,9 @@ def top_files_by_plans(structures: DataFrame, k: int = 20) -> DataFrame:
 def top_plan_names(structures: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent non-NULL plan names of each scope, by plan-to-file edges."""
     keys = [*SCOPE, "plan_name"]
+    listed = plan_listings(structures, name=lambda u: value_hash(names.network_file_name(u)))
     counts = (
-        plan_listings(structures, name=lambda u: value_hash(names.network_file_name(u)))
-        .where(F.col("plan_name").isNotNull())
-        .select(*keys, "files")
-        .repartition(*keys)
+        deal_out(listed.where(F.col("plan_name").isNotNull()).select(*keys, "files"), structures, keys)
         .select(*keys, F.inline("files"))
         .groupBy(*keys, "name")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -407,15 +406,14 @@ def _plan_urls(structures: DataFrame) -> DataFrame:
     else:
         file = F.struct(value_hash("url").alias("url"), name_state_codes_of_url("url").alias("codes"))
         listings = structures.withColumn("files", F.array(file))
+    listings = listings.where(F.col("plan_id").isNotNull()).select(
+        *keys,
+        F.coalesce(mt == "group", F.lit(False)).cast("int").alias("g"),
+        F.coalesce(mt == "individual", F.lit(False)).cast("int").alias("i"),
+        "files",
+    )
     return (
-        listings.where(F.col("plan_id").isNotNull())
-        .select(
-            *keys,
-            F.coalesce(mt == "group", F.lit(False)).cast("int").alias("g"),
-            F.coalesce(mt == "individual", F.lit(False)).cast("int").alias("i"),
-            "files",
-        )
-        .repartition(*keys)
+        listings.repartition(*keys)
         .select(*keys, "g", "i", F.inline("files"))
         .groupBy(*keys, "url", "codes")
         .agg(F.max("g").alias("g"), F.max("i").alias("i"))

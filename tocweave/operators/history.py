@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tocweave.functions import names
-from tocweave.operators.edges import plan_listings
+from tocweave.operators.edges import deal_out, plan_listings
 
 
 def with_month_number(df: DataFrame) -> DataFrame:
@@ -100,10 +100,9 @@ def plan_file_validity(structures: DataFrame) -> DataFrame:
 
     Rows are dealt out by plan once, before each is paired with its files.
     """
+    listed = with_month_number(plan_listings(structures, url=lambda u: u).where(F.col("plan_id").isNotNull()))
     pm = (
-        with_month_number(plan_listings(structures, url=lambda u: u).where(F.col("plan_id").isNotNull()))
-        .select("insurer", "plan_id", "m", "files")
-        .repartition("insurer", "plan_id")
+        deal_out(listed.select("insurer", "plan_id", "m", "files"), structures, ["insurer", "plan_id"])
         .select("insurer", "plan_id", "m", F.inline("files"))
         .where(F.col("url").isNotNull())
         .distinct()
